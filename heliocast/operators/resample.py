@@ -57,11 +57,9 @@ def _monthly_dense(sums: DataFrame, key: str, value: str) -> DataFrame:
         F.trunc(F.max("month_end"), "month").alias("_hi"),
     )
     grid = bounds.select(
-        key,
-        F.last_day(
-            F.explode(F.sequence(F.col("_lo"), F.col("_hi"), F.expr("INTERVAL 1 MONTH")))
-        ).alias("month_end"),
-    )
+        key, F.explode(F.sequence(F.col("_lo"), F.col("_hi"), F.expr("INTERVAL 1 MONTH")))
+        .alias("_start"),
+    ).select(key, F.last_day("_start").alias("month_end"))
     return grid.join(sums, [key, "month_end"], "left").select(
         key, "month_end", F.coalesce(F.col(value), F.lit(0.0)).alias(value)
     )
