@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+import numpy as np
+
 from heliocast.functions.scalar import equal_width_bin
+from heliocast.operators.linalg import pairwise_moments
 from heliocast.operators.quantiles import exact_quantiles
 
 
@@ -87,30 +90,30 @@ def _pearson(x: str, y: str) -> tuple[F.Column, F.Column]:
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair, diagonal included, in one pass.
-
-    Each unordered pair is computed once from centred co-moments (``regr_sxy`` and
-    friends, numerically stable) and mirrored; the diagonal is exactly 1 unless the
-    column is constant."""
-    exprs, pairs = [], []
-    for i, x in enumerate(cols):
-        for j in range(i, len(cols)):
-            y = cols[j]
-            r, n = _pearson(x, y)
-            if i == j:
-                r = F.when(r.isNotNull(), F.lit(1.0))
-            exprs.append(F.struct(r.alias("r"), n.alias("n")).alias(f"p{i}_{j}"))
-            pairs.append((i, j))
-    wide = df.agg(*exprs)
-    entries = []
-    for i, j in pairs:
-        entries.append(F.struct(F.lit(cols[i]).alias("x"), F.lit(cols[j]).alias("y"),
-                                F.col(f"p{i}_{j}.n").alias("n"), F.col(f"p{i}_{j}.r").alias("r")))
-        if i != j:
-            entries.append(F.struct(F.lit(cols[j]).alias("x"), F.lit(cols[i]).alias("y"),
-                                    F.col(f"p{i}_{j}.n").alias("n"),
-                                    F.col(f"p{i}_{j}.r").alias("r")))
-    return wide.select(F.inline(F.array(*entries)))
+    """Pearson correlation of every ordered pair over its pairwise-complete rows.
+
+    One pass adds each Arrow batch's pairwise moment matrices (shifted by the column
+    means for precision) and Spark sums them by pair. r is NULL when either side is
+    constant over the pair's rows or fewer than two rows remain; the diagonal is 1."""
+    stats = df.agg(*[F.struct(F.avg(c).alias("m"), (F.min(c) == F.max(c)).alias("const"))
+                     .alias(f"c{i}") for i, c in enumerate(cols)]).first()
+    shift = np.array([0.0 if s["m"] is None else float(s["m"]) for s in stats])
+    constant = [bool(s["const"]) if s["const"] is not None else True for s in stats]
+    mom = pairwise_moments(df, cols, shift)
+    names = F.array(*[F.lit(c) for c in cols])
+    consts = F.array(*[F.lit(c) for c in constant])
+    vx = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("n")
+    vy = F.col("syy") - F.col("sy") * F.col("sy") / F.col("n")
+    cov = F.col("sxy") - F.col("sx") * F.col("sy") / F.col("n")
+    xi, yj = F.col("i").cast("int") + 1, F.col("j").cast("int") + 1
+    ok = (F.col("n") >= 2) & (vx > 0) & (vy > 0) & ~F.element_at(consts, xi) & ~F.element_at(consts, yj)
+    r = F.when(ok & (F.col("i") == F.col("j")), F.lit(1.0)).when(
+        ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(vx * vy)))
+    )
+    return mom.select(
+        F.element_at(names, xi).alias("x"), F.element_at(names, yj).alias("y"),
+        F.col("n").cast("bigint").alias("n"), r.alias("r"),
+    )
 
 
 def correlations_with(df: DataFrame, target: str, candidates: list[str]) -> DataFrame:
