@@ -11,6 +11,7 @@ from heliocast.plans.profile import weekly_production
 from heliocast.roles import PAST_COVARIATES, TABULAR_FEATURES, TARGET
 from heliocast.session import scratch_path
 from heliocast.sources.sinks import write_table
+from heliocast.plans.profile import WEEKLY_PRODUCTION_SQL, _CLEAN
 
 
 def cloud_type_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +123,6 @@ def future_calendar_frame(spark: SparkSession, data_dir: str, horizon: int = 12)
 
 # Reference SQL (DuckDB).
 
-from heliocast.plans.profile import WEEKLY_PRODUCTION_SQL, _CLEAN  # noqa: E402
 
 _SPLIT = f"""{_CLEAN},
 numbered AS (SELECT *, row_number() OVER (PARTITION BY site_name ORDER BY ts) AS rn,

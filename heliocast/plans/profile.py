@@ -11,6 +11,7 @@ from heliocast.plans.inputs import clean_table
 from heliocast.roles import CLEAN_NUMERIC, TARGET
 
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
+from heliocast.plans.etl import CLEAN_HOURLY_TABLE_SQL
 
 
 def describe_clean_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +125,6 @@ def monthly_acf_bartlett(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) over the raw tables as views; ``clean`` is the clean table.
 
-from heliocast.plans.etl import CLEAN_HOURLY_TABLE_SQL  # noqa: E402
 
 _CLEAN = f"clean AS ({CLEAN_HOURLY_TABLE_SQL})"
 _NUM = ["kwh", "kwh_normalised", "temperature", "alpha", "aerosol_optical_depth", "asymmetry",
