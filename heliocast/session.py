@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import tempfile
 import uuid
@@ -9,6 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _RUN_ID = uuid.uuid4().hex[:12]
+_COUNTER = itertools.count(1)
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -52,8 +54,11 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path for one named intermediate of this run inside the work folder."""
-    return os.path.join(work_dir(spark), f"heliocast-{_RUN_ID}", name)
+    """A fresh path for one named intermediate of this run inside the work folder.
+
+    Every call gets its own folder, so a table written while an earlier lazy read of
+    the same name is still pending never replaces the files under that read."""
+    return os.path.join(work_dir(spark), f"heliocast-{_RUN_ID}", f"{name}-{next(_COUNTER):05d}")
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
