@@ -65,7 +65,7 @@ def _on_hour(df: DataFrame) -> DataFrame:
 
 def _conflict(kmin, kmax, knn, n) -> F.Column:
     """Rows of one site-hour disagree: two different texts, or a value beside a NULL."""
-    return (kmin != kmax) | ((knn > 0) & (knn < n))
+    return F.coalesce(kmin != kmax, F.lit(False)) | ((knn > 0) & (knn < n))
 
 
 def readings_quarantine(readings: DataFrame) -> DataFrame:
