@@ -121,7 +121,7 @@ def future_calendar_frame(spark: SparkSession, data_dir: str, horizon: int = 12)
     return features.future_frame(clean_table(spark, data_dir), "site_name", "ts", horizon)
 
 
-# Reference SQL (DuckDB).
+# The feature results stated as SQL (DuckDB dialect); the tests compare each job with it.
 
 
 _SPLIT = f"""{_CLEAN},

@@ -123,7 +123,8 @@ def monthly_acf_bartlett(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the raw tables as views; ``clean`` is the clean table.
+# The profiling results stated as SQL (DuckDB dialect) over the raw tables as views;
+# ``clean`` is the clean table. The tests compare each job with its statement.
 
 
 _CLEAN = f"clean AS ({CLEAN_HOURLY_TABLE_SQL})"

@@ -1,4 +1,4 @@
-"""Each query with reference SQL is compared with DuckDB over the same tables."""
+"""Each query with an SQL statement of its result is compared with DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -50,7 +50,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, sf01, name):
+def test_query_matches_its_sql(spark, sf01, name):
     fn, sql = CASES[name]
     assert_same(fn(spark, sf01).toPandas(), duck(sf01, sql))
 
