@@ -76,14 +76,14 @@ def readings_quarantine(readings: DataFrame) -> DataFrame:
     site-hour holds another on-hour row with a different value text).
     """
     p = parse_readings(readings)
-    hour = Window.partitionBy("site", "ts")
-    on_hour = _on_hour(p).withColumn(
-        "conflict",
-        _conflict(
-            F.min("kwh_text").over(hour), F.max("kwh_text").over(hour),
-            F.count("kwh_text").over(hour), F.count(F.lit(1)).over(hour),
-        ),
-    )
+    # The per-hour figures come from a partial aggregate joined back, so the many rows
+    # of a much-repeated site-hour never meet in one window task.
+    per_hour = _on_hour(p).groupBy("site", "ts").agg(
+        F.min("kwh_text").alias("_kmin"), F.max("kwh_text").alias("_kmax"),
+        F.count("kwh_text").alias("_knn"), F.count(F.lit(1)).alias("_n"),
+    ).select("site", "ts", _conflict(F.col("_kmin"), F.col("_kmax"), F.col("_knn"), F.col("_n"))
+             .alias("conflict"))
+    on_hour = _on_hour(p).join(per_hour, ["site", "ts"], "left")
     others = p.where(F.col("ts").isNull() | (F.minute("ts") != 0)).withColumn(
         "conflict", F.lit(False)
     )

@@ -508,10 +508,13 @@ def multivariate_var_forecast(spark: SparkSession, data_dir: str, site: str | No
         if t < lags + block:
             return pd.DataFrame({"k": [], "v": []})
         win = np.lib.stride_tricks.sliding_window_view(v, (lags + block, k))[:, 0]
-        flat = win.reshape(len(win), -1)
-        ok = ~np.isnan(flat).any(axis=1)
-        z = np.hstack([np.ones((ok.sum(), 1)), flat[ok]])
-        g = z.T @ z
+        g = np.zeros((d, d))
+        # Windows are views; only one chunk of them is copied at a time.
+        for lo in range(0, len(win), 2048):
+            flat = win[lo:lo + 2048].reshape(-1, d - 1)
+            flat = flat[~np.isnan(flat).any(axis=1)]
+            z = np.hstack([np.ones((len(flat), 1)), flat])
+            g += z.T @ z
         return pd.DataFrame({"k": np.arange(d * d), "v": g.ravel()})
 
     g = panel.groupBy("site_name").applyInPandas(partial, "k long, v double").groupBy("k").agg(

@@ -17,11 +17,13 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 def write_by_series(df: DataFrame, path: str, key: str) -> None:
     """Write one folder per value of ``key`` (``key=<value>``), replacing earlier output.
 
-    Rows are clustered on the key first so each task writes few folders, and sorted
-    inside each task so a folder's files are in one key's order.
+    Rows are clustered on the key with a rebalance: adaptive execution splits the
+    partition of a very large series into several tasks (each writes its own files in
+    that folder) and merges the partitions of small series, so no task holds a hot
+    series whole. Inside each task rows are sorted by key.
     """
     (
-        df.repartition(key)
+        df.hint("rebalance", key)
         .sortWithinPartitions(key)
         .write.mode("overwrite")
         .partitionBy(key)
