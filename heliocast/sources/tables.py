@@ -98,10 +98,14 @@ def read_weather_csv(spark: SparkSession, pattern: str) -> DataFrame:
     dropped. The file path becomes ``source_path`` relative to the folder above the
     site folders, so the site is the folder name, as in ``weather_obs``.
     """
+    # Columns in file order: time parts, seven measures, the two cloud codes, three
+    # measures, the fill flag, then the remaining measures.
+    flags = {"cloud_fill_flag", "cloud_type", "fill_flag"}
+    file_order = (WEATHER_MEASURES[:7] + ["cloud_fill_flag", "cloud_type"]
+                  + WEATHER_MEASURES[7:10] + ["fill_flag"] + WEATHER_MEASURES[10:])
     csv_schema = StructType(
         [StructField(p, IntegerType()) for p in _CSV_TIME_PARTS]
-        + [StructField(m, DoubleType()) for m in WEATHER_MEASURES]
-        + [StructField(n, IntegerType()) for n in ["cloud_fill_flag", "cloud_type", "fill_flag"]]
+        + [StructField(c, IntegerType() if c in flags else DoubleType()) for c in file_order]
     )
     raw = (
         spark.read.schema(csv_schema)

@@ -18,12 +18,15 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _cell(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return "None"
     if isinstance(v, float):
         if math.isnan(v):
             return "None"
-        return repr(round(v, 6) + 0.0)
+        r = round(v, 6) + 0.0
+        if r.is_integer() and abs(r) < 2**53:
+            return str(int(r))
+        return repr(r)
     if hasattr(v, "isoformat"):
         return str(pd.Timestamp(v))
     if isinstance(v, (bool,)) or type(v).__name__ == "bool_":
