@@ -227,8 +227,13 @@ def _all_set(c: str) -> F.Column:
     return F.forall(c, lambda x: x.isNotNull())
 
 
-def _fit_quantile(spark: SparkSession, data_dir: str, lags: int = LAGS, capacity: int = 25,
-                  reg: float = 0.01, passes: int = 15, three_way: bool = False):
+def _quantile_training_rows(spark: SparkSession, data_dir: str, lags: int,
+                            three_way: bool = False) -> DataFrame:
+    """Scaled rows with ``lags`` past targets, the covariates at t, the target and the
+    row's role, written once to the work folder (every pass scans them again).
+
+    Rows keep missing past values as NULL: a model reading fewer lags may still use
+    them. Rows without a role, target or covariates are left out."""
     panel = _scaled_panel(spark, data_dir)
     rows = _quantile_rows(panel, lags, 1)
     if three_way:
@@ -242,9 +247,13 @@ def _fit_quantile(spark: SparkSession, data_dir: str, lags: int = LAGS, capacity
         bounds = _train_end(spark, data_dir)
         role = F.when(F.col("ts") <= F.col("train_end"), "train")
     rows = rows.join(bounds, "site_name").withColumn("role", role).where(
-        F.col("role").isNotNull() & F.col("y").isNotNull() & _all_set("past") & _all_set("cov"))
-    # Every pass scans the training rows again: write them once and read the copy.
-    rows = materialize(rows.select("past", "cov", "y", "role"), "quantile_rows")
+        F.col("role").isNotNull() & F.col("y").isNotNull() & _all_set("cov"))
+    return materialize(rows.select("past", "cov", "y", "role"), "quantile_rows")
+
+
+def _fit_quantile(spark: SparkSession, data_dir: str, lags: int = LAGS, capacity: int = 25,
+                  reg: float = 0.01, passes: int = 15, three_way: bool = False):
+    rows = _quantile_training_rows(spark, data_dir, lags, three_way)
     return hourly.fit_quantile_model(rows, lags, len(FUTURE_COVARIATES), QUANTILES, passes, reg,
                                      capacity, seed=0)
 
@@ -285,11 +294,16 @@ _GRID_CACHE: dict[tuple[int, str], tuple[pd.DataFrame, pd.DataFrame]] = {}
 
 
 def _grid(spark: SparkSession, data_dir: str) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """All trials fitted together: one set of rows with the longest input length, and
+    one distributed aggregate per pass for every trial."""
     key = (id(spark), data_dir)
     if key not in _GRID_CACHE:
+        rows = _quantile_training_rows(spark, data_dir, max(il for il, _, _ in GRID), three_way=True)
+        fits = hourly.fit_quantile_models(
+            rows, [hourly.QuantileTrial(il, cap, reg, 0) for il, cap, reg in GRID],
+            len(FUTURE_COVARIATES), QUANTILES, GRID_PASSES)
         trials, hist = [], []
-        for t, (il, cap, reg) in enumerate(GRID, start=1):
-            _, h = _fit_quantile(spark, data_dir, il, cap, reg, GRID_PASSES, three_way=True)
+        for t, ((il, cap, reg), (_, h)) in enumerate(zip(GRID, fits), start=1):
             hist += [(t, p, tl, vl) for p, tl, vl in h]
             last = h[-1] if h else (0, float("nan"), float("nan"))
             trials.append((t, il, cap, reg, last[1], last[2]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from heliocast.operators import decomposition, evaluation, forecasting, regression
 from heliocast.operators.linalg import column_means, gram, linear_solution
@@ -128,3 +129,47 @@ def test_arima_differences_a_trend():
     (p, d, q), f = forecasting.arima_auto(y, 4)
     assert d >= 1
     assert f == pytest.approx(y[-1] + 2.0 * np.arange(1, 5), abs=3.0)
+
+
+def _quantile_rows(spark, n=600, lags=4, seed=11):
+    rng = np.random.default_rng(seed)
+    y = np.sin(np.arange(n + lags) / 5.0) + rng.normal(scale=0.1, size=n + lags)
+    cov = rng.normal(size=(n, 2))
+    recs = []
+    for t in range(n):
+        past = [float(v) for v in y[t:t + lags]]
+        if t % 97 == 0:
+            past[0] = None  # an oldest value missing: only shorter inputs may use the row
+        recs.append((past, [float(c) for c in cov[t]], float(y[t + lags] + 0.3 * cov[t, 0]),
+                     "train" if t < 500 else "val"))
+    return spark.createDataFrame(recs, "past array<double>, cov array<double>, y double, role string")
+
+
+def test_joint_quantile_fits_equal_separate_fits(spark):
+    from heliocast.operators import hourly
+
+    rows = _quantile_rows(spark)
+    trials = [hourly.QuantileTrial(4, 0, 0.01), hourly.QuantileTrial(2, 5, 0.1, 3)]
+    joint = hourly.fit_quantile_models(rows, trials, 2, passes=4)
+    for t, (model, hist) in zip(trials, joint):
+        alone = rows.select(F.slice("past", 5 - t.lags, t.lags).alias("past"), "cov", "y", "role")
+        model1, hist1 = hourly.fit_quantile_model(alone, t.lags, 2, passes=4, reg=t.reg,
+                                                   capacity=t.capacity, seed=t.seed)
+        assert model.beta == pytest.approx(model1.beta, rel=1e-9, abs=1e-12)
+        assert np.array(hist) == pytest.approx(np.array(hist1))
+        assert len(hist) == 4
+
+
+def test_quantiles_are_ordered_and_cover(spark):
+    from heliocast.operators import hourly
+
+    rows = _quantile_rows(spark, n=1500)
+    model, _ = hourly.fit_quantile_model(rows, 4, 2, passes=10, reg=0.001)
+    pdf = rows.where("role = 'val'").toPandas()
+    x = np.hstack([np.vstack(pdf["past"].to_numpy()).astype(float), np.vstack(pdf["cov"].to_numpy())])
+    ok = ~np.isnan(x).any(axis=1)
+    q = model.predict(x[ok])
+    y = pdf["y"].to_numpy()[ok]
+    assert (np.diff(q, axis=1) >= 0).all()
+    inside = ((y >= q[:, 0]) & (y <= q[:, 2])).mean()
+    assert 0.65 < inside < 0.95
