@@ -56,20 +56,22 @@ def melt(df: DataFrame, ids: list[str], cols: list[str], name: str = "column_nam
 
 
 def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
-    """count, mean, sample deviation, min, interpolated quartiles and max per column."""
-    moments = df.agg(*[
-        F.struct(
-            F.count(c).alias("count"), F.avg(c).alias("mean"),
-            F.stddev_samp(c).alias("std"), F.min(c).cast("double").alias("min"),
-            F.max(c).cast("double").alias("max"),
-        ).alias(c)
-        for c in cols
-    ])
-    long = moments.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`.*")) for c in cols
-    ])))
+    """count, mean, sample deviation, min, interpolated quartiles and max per column.
+
+    The table is melted to (column, value) rows and aggregated per column: a handful of
+    aggregates keyed by column compile to one small generated method, where one wide
+    aggregate of five functions per column would not."""
+    values = melt(df, [], cols)
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    long = names.join(values.groupBy("column_name").agg(
+        F.count("value").alias("count"), F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    ), "column_name", "left").select(
+        "column_name", F.coalesce(F.col("count"), F.lit(0)).alias("count"), "mean", "std",
+        "min", "max")
     quartiles = exact_quantiles(
-        melt(df, [], cols), "column_name", "value", [0.25, 0.5, 0.75]
+        values, "column_name", "value", [0.25, 0.5, 0.75]
     ).groupBy("column_name").pivot("p", [0.25, 0.5, 0.75]).agg(F.first("q"))
     quartiles = quartiles.toDF("column_name", "q25", "q50", "q75")
     return long.join(quartiles, "column_name", "left").select(

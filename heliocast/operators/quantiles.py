@@ -65,12 +65,17 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: list[float]) -
         small = active[active["count"] <= _GATHER]
         big = active[active["count"] > _GATHER]
         if not small.empty:
-            iv = spark.createDataFrame(small[["g", "idx", "lo", "hi", "below"]], iv_schema)
+            # Targets sharing an interval (all of a group's, at first) gather it once.
+            shared = (small.groupby(["g", "lo", "hi", "below"], as_index=False)["idx"]
+                      .agg(lambda s: [int(i) for i in s]).rename(columns={"idx": "idxs"}))
+            iv = spark.createDataFrame(
+                shared, "g string, lo double, hi double, below long, idxs array<long>")
             got = (
                 v.join(F.broadcast(iv), "g")
                 .where(F.col("v").between(F.col("lo"), F.col("hi")))
-                .groupBy("g", "idx", "below")
+                .groupBy("g", "lo", "hi", "below", "idxs")
                 .agg(F.sort_array(F.collect_list("v")).alias("vals"))
+                .select("g", "below", "vals", F.explode("idxs").alias("idx"))
                 .select("g", "idx", F.element_at("vals", (F.col("idx") - F.col("below") + 1)
                                                    .cast("int")).alias("answer"))
                 .toPandas()
