@@ -12,7 +12,7 @@ from heliocast.operators import decomposition, evaluation, profiling, regression
 from heliocast.plans.features import split_clean
 from heliocast.plans.inputs import clean_table
 from heliocast.roles import CLEAN_NUMERIC, TABULAR_FEATURES, TARGET
-from heliocast.session import scratch_path
+from heliocast.session import materialize, scratch_path
 from heliocast.sources.sinks import write_table
 
 GAMMA = 0.0002
@@ -215,9 +215,13 @@ def landmarks(spark: SparkSession, data_dir: str, seed: int = 0) -> np.ndarray:
 
 
 def kernel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows with their kernel features, written once to the work folder: model
+    fits read them many times, and inlining the landmark kernels into each reader would
+    outgrow generated code."""
     lm = landmarks(spark, data_dir)
     rows = clean_table(spark, data_dir).select("site_name", "ts", TARGET, *TABULAR_FEATURES)
-    return decomposition.nystroem_features(rows, TABULAR_FEATURES, lm, GAMMA)
+    return materialize(decomposition.nystroem_features(rows, TABULAR_FEATURES, lm, GAMMA),
+                       "kernel_rows")
 
 
 def nystroem_kernel_features(spark: SparkSession, data_dir: str) -> DataFrame:
