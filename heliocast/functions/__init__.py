@@ -9,6 +9,7 @@ from heliocast.functions.scalar import (
     equal_width_bin,
     folder_of_path,
     hash_uniform,
+    hours_between,
     nan_to_null,
     parse_day_first,
     parse_number,
@@ -17,6 +18,6 @@ from heliocast.functions.scalar import (
 
 __all__ = [
     "WHITESPACE", "calendar_parts", "clean_key", "cyclic_features", "empty_to_null",
-    "equal_width_bin", "folder_of_path", "hash_uniform", "nan_to_null", "parse_day_first",
+    "equal_width_bin", "folder_of_path", "hash_uniform", "hours_between", "nan_to_null", "parse_day_first",
     "parse_number", "timestamp_from_parts",
 ]

@@ -18,6 +18,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def hours_between(a, b) -> Column:
+    """Whole hours from ``a`` to ``b``, computed on wall-clock values without any zone."""
+    return F.timestamp_diff("HOUR", _col(a), _col(b))
+
+
 def clean_key(c) -> Column:
     """Text with surrounding white space (not only spaces) removed."""
     return F.btrim(_col(c).cast("string"), F.lit(WHITESPACE))

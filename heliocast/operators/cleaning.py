@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliocast.functions.scalar import (
@@ -26,10 +26,12 @@ from heliocast.functions.scalar import (
     cyclic_features,
     empty_to_null,
     folder_of_path,
+    hours_between,
     nan_to_null,
     parse_day_first,
     timestamp_from_parts,
 )
+from heliocast.operators.series import carry_forward, hourly_gaps, month_chunk
 from heliocast.sources.tables import WEATHER_MEASURES
 
 # Site attributes repeated on each reading row, carried forward over gaps.
@@ -191,25 +193,23 @@ def join_readings_weather(hours: DataFrame, wx: DataFrame) -> DataFrame:
         *measure_cols,
     )
     u = r.unionByName(w)
-    upto = (
-        Window.partitionBy("site_name").orderBy("ts", "_kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    whole = Window.partitionBy("site_name")
-    reading_ts = F.when(F.col("_kind") == 0, F.col("ts"))
-    filled = u.select(
-        "site_name", "ts", "_kind", *measure_cols,
-        F.min(reading_ts).over(whole).alias("_first"),
-        F.max(reading_ts).over(whole).alias("_last"),
-        F.last(reading_ts, ignorenulls=True).over(upto).alias("_prev_ts"),
-        F.last(F.when(F.col("_kind") == 0, F.col("kwh")), ignorenulls=True).over(upto)
-        .alias("_prev_kwh"),
-        *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in ATTRIBUTE_COLUMNS],
+    # The span of kept readings per site, from the site-hours themselves (one small row
+    # per site; the shuffle of the hourly aggregate is shared with the scan below).
+    span = hours.groupBy(F.col("site").alias("site_name")).agg(
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+    is_reading = F.col("_kind") == 0
+    filled = carry_forward(
+        u, "site_name", ["ts", "_kind"],
+        {"_prev_ts": F.when(is_reading, F.col("ts")),
+         "_prev_kwh": F.when(is_reading, F.col("kwh")),
+         **{f"_a_{c}": F.col(c) for c in ATTRIBUTE_COLUMNS}},
+        month_chunk("ts"),
     )
     inside = (F.col("_kind") == 1) & F.col("ts").between(F.col("_first"), F.col("_last"))
     kwh = F.when(F.col("_prev_ts") == F.col("ts"), F.col("_prev_kwh")).otherwise(F.lit(0.0))
-    return filled.where(inside).select(
-        "site_name", "ts", kwh.alias("kwh"), *ATTRIBUTE_COLUMNS, *measure_cols
+    return filled.where(F.col("_kind") == 1).join(span, "site_name").where(inside).select(
+        "site_name", "ts", kwh.alias("kwh"),
+        *[F.col(f"_a_{c}").alias(c) for c in ATTRIBUTE_COLUMNS], *measure_cols
     )
 
 
@@ -240,31 +240,17 @@ def build_clean_table(readings: DataFrame, weather: DataFrame, sites: DataFrame,
     )
 
 
-def hours_between(a: str, b: str) -> F.Column:
-    """Whole hours from ``a`` to ``b``, computed on wall-clock values without any zone."""
-    return F.expr(f"timestampdiff(HOUR, {a}, {b})")
-
-
 def site_gap_summary(readings: DataFrame) -> DataFrame:
     """Per site: span of kept on-hour readings, expected, present and filled hours and
     the longest run of missing hours inside the span."""
-    h = kept_hours(readings).select("site", "ts")
-    w = Window.partitionBy("site").orderBy("ts")
-    gaps = h.withColumn("_prev", F.lag("ts").over(w)).withColumn(
-        "_gap", hours_between("_prev", "ts") - 1
-    )
+    h = kept_hours(readings).select(F.col("site").alias("site_name"), "ts")
     return (
-        gaps.groupBy(F.col("site").alias("site_name"))
-        .agg(
-            F.min("ts").alias("first_hour"),
-            F.max("ts").alias("last_hour"),
-            F.count(F.lit(1)).alias("present_hours"),
-            F.coalesce(F.max("_gap"), F.lit(0)).cast("bigint").alias("longest_gap"),
-        )
+        hourly_gaps(h, "site_name", "ts", month_chunk("ts"))
         .withColumn("expected_hours", (hours_between("first_hour", "last_hour") + 1).cast("bigint"))
         .select(
-            "site_name", "first_hour", "last_hour", "expected_hours", "present_hours",
-            (F.col("expected_hours") - F.col("present_hours")).alias("filled_hours"),
+            "site_name", "first_hour", "last_hour", "expected_hours",
+            F.col("present_hours").cast("bigint").alias("present_hours"),
+            (F.col("expected_hours") - F.col("present_hours")).cast("bigint").alias("filled_hours"),
             "longest_gap",
         )
     )
