@@ -68,10 +68,9 @@ def best_per_metric(scores: DataFrame, by: list[str] | None = None, model: str =
 
 def calibration_table(df: DataFrame, actual: str, predicted: str, bins: int = 10) -> DataFrame:
     """Mean actual and mean prediction per equal-width bin of the actual values."""
-    rng = df.agg(F.min(actual).alias("_lo"), F.max(actual).alias("_hi"))
-    b = df.crossJoin(F.broadcast(rng)).withColumn(
-        "bin", equal_width_bin(actual, "_lo", "_hi", bins)
-    ).where(F.col("bin").isNotNull())
+    lo, hi = df.agg(F.min(actual), F.max(actual)).first()
+    b = df.withColumn("bin", equal_width_bin(actual, F.lit(lo), F.lit(hi), bins)).where(
+        F.col("bin").isNotNull())
     return b.groupBy("bin").agg(
         F.count(F.lit(1)).alias("n"), F.avg(actual).alias("mean_actual"),
         F.avg(predicted).alias("mean_predicted"),

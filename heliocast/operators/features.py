@@ -26,18 +26,30 @@ def category_vocabulary(df: DataFrame, col: str, max_categories: int = 15) -> Da
     return ranked.select(F.col(col).alias("value"), code.cast("int").alias("code"))
 
 
-def one_hot_long(df: DataFrame, keys: list[str], col: str, vocabulary: DataFrame) -> DataFrame:
+def one_hot_long(df: DataFrame, keys: list[str], col: str, vocabulary: DataFrame,
+                 max_codes: int = 64) -> DataFrame:
     """One row per input row and vocabulary code: 1.0 where the row's value maps to
-    the code, else 0.0. The vocabulary is capped in size, so it is broadcast."""
-    codes = vocabulary.select("code").distinct()
-    mapped = df.join(F.broadcast(vocabulary), df[col].eqNullSafe(vocabulary["value"]), "left")
-    return mapped.select(*keys, F.col("code").alias("_own")).crossJoin(
-        F.broadcast(codes)
-    ).select(
-        *keys, "code",
-        F.when(F.col("_own").eqNullSafe(F.col("code")), F.lit(1.0)).otherwise(F.lit(0.0))
-        .alias("value"),
-    )
+    the code, else 0.0. Values absent from the vocabulary count as 'other' (−1).
+
+    Only the values that keep their own code (at most ``max_codes``) reach the driver;
+    each row is expanded by a narrow ``inline`` over that fixed list, with no join."""
+    own = vocabulary.where(F.col("code").isNull() | (F.col("code") != -1))
+    kept = [(r["value"], r["code"]) for r in own.limit(max_codes + 1).collect()]
+    if len(kept) > max_codes:
+        raise ValueError(f"vocabulary of {col} holds more than {max_codes} codes")
+    has_other = bool(vocabulary.where(F.col("code") == -1).limit(1).collect())
+    matches = [(F.col(col).eqNullSafe(F.lit(v)), c) for v, c in kept]
+    cells = [F.struct(F.lit(c).cast("int").alias("code"), m.cast("double").alias("value"))
+             for m, c in matches]
+    if has_other:
+        seen = F.lit(False)
+        for m, _ in matches:
+            seen = seen | m
+        cells.append(F.struct(F.lit(-1).alias("code"), (~seen).cast("double").alias("value")))
+    if not cells:
+        return df.select(*keys, F.lit(None).cast("int").alias("code"),
+                         F.lit(None).cast("double").alias("value")).where(F.lit(False))
+    return df.select(*keys, F.inline(F.array(*cells)))
 
 
 def fit_standardizer(df: DataFrame, cols: list[str]) -> DataFrame:

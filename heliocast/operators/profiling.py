@@ -190,9 +190,9 @@ def joint_histogram(df: DataFrame, x: str, y: str, by: F.Column, by_name: str,
 def response_by_category(df: DataFrame, x: str, y: str, category: str,
                          bins: int = 20) -> DataFrame:
     """Statistics of ``y`` per category and equal-width bin of ``x`` (global range)."""
-    rng = df.agg(F.min(x).alias("_lo"), F.max(x).alias("_hi"))
-    binned = df.crossJoin(F.broadcast(rng)).select(
-        category, equal_width_bin(x, "_lo", "_hi", bins).alias("bin"), F.col(y).alias("_y")
+    lo, hi = df.agg(F.min(x), F.max(x)).first()
+    binned = df.select(
+        category, equal_width_bin(x, F.lit(lo), F.lit(hi), bins).alias("bin"), F.col(y).alias("_y")
     ).where(F.col("bin").isNotNull())
     return binned.groupBy(category, "bin").agg(
         F.count(F.lit(1)).alias("n"), F.avg("_y").alias("mean_output"),
