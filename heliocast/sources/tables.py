@@ -90,14 +90,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 _CSV_TIME_PARTS = ["Year", "Month", "Day", "Hour", "Minute"]
 
 
-def read_weather_csv(spark: SparkSession, pattern: str) -> DataFrame:
-    """Read per-site weather CSV files (``<root>/<site>/<site>_<year>.csv``).
-
-    Each file starts with two preamble lines before its header. One schema-first scan
-    reads every file; preamble and header lines fail the typed time parts and are
-    dropped. The file path becomes ``source_path`` relative to the folder above the
-    site folders, so the site is the folder name, as in ``weather_obs``.
-    """
+def _weather_csv_scan(spark: SparkSession, pattern: str) -> DataFrame:
+    """Every line of the weather CSV files with ``source_path`` and ``_parsed`` (whether
+    all five time parts are integers; preamble and header lines are not)."""
     # Columns in file order: time parts, seven measures, the two cloud codes, three
     # measures, the fill flag, then the remaining measures.
     flags = {"cloud_fill_flag", "cloud_type", "fill_flag"}
@@ -118,14 +113,42 @@ def read_weather_csv(spark: SparkSession, pattern: str) -> DataFrame:
     n = F.size(parts)
     site = F.try_url_decode(F.replace(F.element_at(parts, n - 1), F.lit("+"), F.lit("%2B")))
     file_name = F.try_url_decode(F.replace(F.element_at(parts, n), F.lit("+"), F.lit("%2B")))
-    typed = raw.where(
-        F.col("Year").isNotNull() & F.col("Month").isNotNull() & F.col("Day").isNotNull()
-        & F.col("Hour").isNotNull() & F.col("Minute").isNotNull()
-    )
-    return typed.select(
-        F.concat_ws("/", F.lit("weather"), site, file_name).alias("source_path"),
+    parsed = F.lit(True)
+    for p in _CSV_TIME_PARTS:
+        parsed = parsed & F.col(p).isNotNull()
+    return raw.withColumn("source_path", F.concat_ws("/", F.lit("weather"), site, file_name)
+                          ).withColumn("_parsed", parsed)
+
+
+def read_weather_csv(spark: SparkSession, pattern: str) -> DataFrame:
+    """Read per-site weather CSV files (``<root>/<site>/<site>_<year>.csv``).
+
+    Each file starts with two preamble lines before its header. One schema-first scan
+    reads every file; preamble and header lines fail the typed time parts and are
+    dropped. The file path becomes ``source_path`` relative to the folder above the
+    site folders, so the site is the folder name, as in ``weather_obs``.
+    """
+    return _weather_csv_scan(spark, pattern).where(F.col("_parsed")).select(
+        "source_path",
         F.col("Year").alias("obs_year"), F.col("Month").alias("obs_month"),
         F.col("Day").alias("obs_day"), F.col("Hour").alias("obs_hour"),
         F.col("Minute").alias("obs_minute"),
         *WEATHER_MEASURES, "cloud_fill_flag", "cloud_type", "fill_flag",
     )
+
+
+# Lines of a delivered weather file that are not observations: two preamble lines and
+# the header.
+WEATHER_CSV_EXPECTED_REJECTS = 3
+
+
+def weather_csv_file_report(spark: SparkSession, pattern: str) -> DataFrame:
+    """Per weather CSV file: lines read, lines kept and lines rejected. A file rejecting
+    more than its preamble and header has bad data lines (``bad_data``)."""
+    per_file = _weather_csv_scan(spark, pattern).groupBy("source_path").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("_parsed")).alias("kept"))
+    rejected = F.col("lines") - F.col("kept")
+    return per_file.select(
+        "source_path", F.element_at(F.split("source_path", "/"), 2).alias("site_name"),
+        "lines", "kept", rejected.alias("rejected"),
+        (rejected > WEATHER_CSV_EXPECTED_REJECTS).alias("bad_data"))
