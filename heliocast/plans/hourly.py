@@ -539,10 +539,16 @@ def multivariate_var_forecast(spark: SparkSession, data_dir: str, site: str | No
     m = np.zeros(d * d)
     m[g["k"].to_numpy(dtype=int)] = g["v"].to_numpy(dtype=float)
     m = m.reshape(d, d)
+    if m[0, 0] <= 0:
+        # No site has a complete window of lags + block hours: nothing to train on.
+        return spark.createDataFrame([], schema)
     a, b = m[: 1 + n_in, : 1 + n_in], m[: 1 + n_in, 1 + n_in:]
     pen = penalty * np.trace(a) / (1 + n_in) * np.eye(1 + n_in)
     pen[0, 0] = 0.0
-    coef = np.linalg.solve(a + pen, b)
+    try:
+        coef = np.linalg.solve(a + pen, b)
+    except np.linalg.LinAlgError:
+        coef = np.linalg.pinv(a + pen, hermitian=True) @ b
     if site is None:
         site = clean.groupBy("site_name").count().orderBy(F.col("count").desc(), "site_name").first()[0]
     w = Window.partitionBy("site_name").orderBy("ts")
