@@ -9,7 +9,7 @@ from heliocast.operators import features, splits
 from heliocast.plans.inputs import clean_table
 from heliocast.plans.profile import weekly_production
 from heliocast.roles import PAST_COVARIATES, TABULAR_FEATURES, TARGET
-from heliocast.session import scratch_path
+from heliocast.session import join_side, scratch_path
 from heliocast.sources.sinks import write_table
 from heliocast.plans.profile import WEEKLY_PRODUCTION_SQL, _CLEAN
 
@@ -63,7 +63,7 @@ def standardized_features(spark: SparkSession, data_dir: str, fit_on: str = "tra
     long = rows.select("site_name", "ts", *TABULAR_FEATURES).unpivot(
         ["site_name", "ts"], TABULAR_FEATURES, "feature", "x"
     )
-    return long.join(F.broadcast(stats), "feature").select(
+    return long.join(join_side(stats, "standardizer_stats"), "feature").select(
         "site_name", "ts", "feature",
         F.when(F.col("sd") > 0, (F.col("x") - F.col("mean")) / F.col("sd"))
         .otherwise(F.lit(0.0)).alias("value"),
