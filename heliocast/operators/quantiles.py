@@ -22,6 +22,9 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 _BUCKETS = 4096
 _GATHER = 50000
 _MAX_PASSES = 16
+# Most groups whose intervals are kept on the driver; more groups need the approximate
+# quantiles, which run as one aggregate.
+MAX_GROUPS = 10_000
 
 
 def _targets(stats: pd.DataFrame, probs: list[float]) -> pd.DataFrame:
@@ -46,7 +49,10 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: list[float]) -
     v = v.where(F.col("v").isNotNull() & ~F.isnan("v"))
     stats = v.groupBy("g").agg(
         F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")
-    ).toPandas()
+    ).limit(MAX_GROUPS + 1).toPandas()
+    if len(stats) > MAX_GROUPS:
+        raise ValueError(f"exact quantiles keep at most {MAX_GROUPS} groups; "
+                         "use approximate quantiles for more")
     out_schema = StructType([
         StructField(group, df.schema[group].dataType), StructField("p", DoubleType()),
         StructField("n", LongType()), StructField("q", DoubleType()),
