@@ -150,8 +150,8 @@ def seasonal_box_stats(df: DataFrame, value: str, group: F.Column, group_name: s
         "_lf", F.col("q1") - 1.5 * F.col("iqr")
     ).withColumn("_uf", F.col("q3") + 1.5 * F.col("iqr"))
     inside = (F.col("v") >= F.col("_lf")) & (F.col("v") <= F.col("_uf"))
-    fences = join_side(fences, "box_fences")
-    stats = g.join(fences, group_name).groupBy(group_name).agg(
+    # One row per group, and exact_quantiles caps the number of groups it keeps.
+    stats = g.join(F.broadcast(fences), group_name).groupBy(group_name).agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.when(inside, F.col("v"))).alias("lower_whisker"),
         F.max(F.when(inside, F.col("v"))).alias("upper_whisker"),
