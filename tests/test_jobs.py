@@ -74,3 +74,25 @@ def test_ols_fit_equals_numpy_least_squares(spark, sf01):
                             + [got.loc[f, "coefficient"] for f in TABULAR_FEATURES])
     # Compare fitted values: coefficients of nearly collinear features need not agree.
     assert np.allclose(pred_got, x @ coef, atol=1e-8, rtol=1e-6)
+
+
+def test_dropped_blocks_are_whole_runs_of_the_block_length(spark, sf01):
+    block, frac = 24, 0.1
+    kept = hourly.drop_blocks(spark, sf01, frac=frac, block=block, seed=5).toPandas()
+    panel = hourly_panel(spark, sf01).select("site_name", "ts").toPandas()
+    assert not kept.duplicated(["site_name", "ts"]).any()
+    for site, g in panel.groupby("site_name"):
+        ts = g.sort_values("ts")["ts"].reset_index(drop=True)
+        have = set(kept.loc[kept["site_name"] == site, "ts"])
+        assert have <= set(ts)
+        gone = ~ts.isin(have).to_numpy()
+        n = len(ts)
+        if n <= block:
+            assert not gone.any()
+            continue
+        runs = max(1, int(np.floor(n * frac / block)))
+        assert block <= gone.sum() <= runs * block
+        # Every maximal removed stretch is at least one whole block long.
+        edges = np.flatnonzero(np.diff(np.concatenate([[0], gone.astype(int), [0]])))
+        lengths = edges[1::2] - edges[0::2]
+        assert (lengths >= block).all()
