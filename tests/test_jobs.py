@@ -96,3 +96,34 @@ def test_dropped_blocks_are_whole_runs_of_the_block_length(spark, sf01):
         edges = np.flatnonzero(np.diff(np.concatenate([[0], gone.astype(int), [0]])))
         lengths = edges[1::2] - edges[0::2]
         assert (lengths >= block).all()
+
+
+def test_recursive_ar_matches_a_numpy_fit_on_each_sites_history(spark, sf01):
+    from heliocast.plans import weekly
+
+    lags, horizon = 24, 52
+    got = weekly.recursive_ar_forecast(spark, sf01, lags=lags).toPandas()
+    hist = features.holdout_last_weeks(spark, sf01).toPandas()
+    checked = 0
+    for site, g in hist[hist["split"] != "test"].groupby("site_name"):
+        g = g.sort_values("week_end")
+        y = g["kwh"].to_numpy(dtype=float)
+        mine = got[got["site_name"] == site].sort_values("step")
+        if len(y) < lags + 1:
+            assert mine.empty
+            continue
+        x = np.column_stack([np.ones(len(y) - lags)] + [y[lags - k:len(y) - k] for k in range(1, lags + 1)])
+        coef, *_ = np.linalg.lstsq(x, y[lags:], rcond=None)
+        buf = list(y[-lags:])
+        want = []
+        for _ in range(horizon):
+            f = coef[0] + sum(coef[k] * buf[-k] for k in range(1, lags + 1))
+            want.append(f)
+            buf.append(f)
+        assert list(mine["step"]) == list(range(1, horizon + 1))
+        last = pd.Timestamp(g["week_end"].iloc[-1])
+        assert [pd.Timestamp(d) for d in mine["week_end"]] == [last + pd.Timedelta(weeks=s) for s in range(1, horizon + 1)]
+        # Fitted values agree even where near-collinear lags leave coefficients loose.
+        assert np.allclose(mine["forecast"].to_numpy(dtype=float), want, rtol=1e-5, atol=1e-6 * max(1.0, np.abs(y).max()))
+        checked += 1
+    assert checked > 0
