@@ -77,9 +77,9 @@ def gram(df: DataFrame, cols: list[str], shift: np.ndarray | None = None,
 
 def centred_system(g: np.ndarray, shift: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """From Σ z zᵀ (z = [1, x − shift]) return n, the means of x, and the centred
-    cross-product matrix Σ (x − x̄)(x − x̄)ᵀ."""
+    cross-product matrix Σ (x − x̄)(x − x̄)ᵀ. With no rows the means are NaN."""
     n = g[0, 0]
-    m = g[0, 1:] / n
+    m = g[0, 1:] / n if n > 0 else np.full(g.shape[0] - 1, np.nan)
     c = g[1:, 1:] - n * np.outer(m, m)
     return n, m + shift, c
 
