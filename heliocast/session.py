@@ -41,20 +41,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for materialised intermediates and checkpoints.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``. Only a local session
-    (a local run or a test) with the setting unset gets a fresh folder of its own; a
-    cluster session without it is an error, since a machine-local folder is not seen
-    by the other executors.
+    It is the folder the cluster names in ``spark.checkpoint.dir``, or the checkpoint
+    folder already set on the context. Only a local session (a local run or a test) with
+    neither gets a fresh folder of its own; a cluster session without one is an error,
+    since a machine-local folder is not seen by the other executors.
     """
+    context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if current:
+        return path or current
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         path = tempfile.mkdtemp(prefix="heliocast-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    context.setCheckpointDir(path)
     return path
 
 
