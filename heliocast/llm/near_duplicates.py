@@ -12,10 +12,11 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heliocast.llm.arrow_text import shingle_hashes, text_slices
@@ -24,6 +25,7 @@ from heliocast.session import materialize
 
 HASHES = 128  # minwise hash functions per document
 BRANCHES = 2  # functions that a node picks
+BLOCK = 1_000_000  # shingles of a block of documents that one task compares with another
 _RANDOM = np.random.default_rng(3)
 _FLIP = _RANDOM.integers(0, 2**32, HASHES, dtype=np.uint32)
 _TIMES = _RANDOM.integers(0, 2**31, HASHES, dtype=np.uint32) * 2 + 1
@@ -88,6 +90,28 @@ def _sets(size: int):
     return run
 
 
+def _check(similarity: float):
+    """Keep the pairs of a cell whose full sets are similar enough."""
+    share = Fraction(str(similarity))
+
+    def run(sets: pa.Table, pairs: pa.Table) -> pa.Table:
+        lists = sets.column("shingles").combine_chunks()
+        flat, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
+        found: dict[int, list[np.ndarray]] = {}
+        for i, name in enumerate(sets.column("id").to_pylist()):
+            found.setdefault(name, []).append(flat[bounds[i]:bounds[i + 1]])
+
+        def linked(x: np.ndarray, y: np.ndarray) -> bool:
+            both = np.sort(np.concatenate((x, y)), kind="stable")
+            shared = int((both[1:] == both[:-1]).sum())
+            return shared * share.denominator >= share.numerator * (len(both) - shared)
+
+        keep = [any(linked(x, y) for x in found[a] for y in found[b])
+                for a, b in zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist())]
+        return pairs.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    return run
+
+
 def _estimate(a: str, b: str) -> Column:
     """Estimated Jaccard similarity from two bits of each minwise hash."""
     differ = [F.col(f"{a}.p{i}").bitwiseXOR(F.col(f"{b}.p{i}")) for i in range(4)]
@@ -107,6 +131,7 @@ class _Join:
         self.margin = similarity - 4.5 * math.sqrt(together * (1 - together) / HASHES) / 0.75
         self.labels: DataFrame | None = None
         self.links: DataFrame | None = None
+        self.full: DataFrame | None = None
 
     def label(self, nodes: DataFrame) -> DataFrame:
         """``nodes`` with ``label``: the component that each document belongs to so far."""
@@ -115,33 +140,47 @@ class _Join:
         return nodes.join(self.labels, "id", "left").withColumn(
             "label", F.coalesce("component", "id")).drop("component")
 
-    def near(self, a: DataFrame, b: DataFrame, on: Column) -> DataFrame:
+    def near(self, a: DataFrame, b: DataFrame, on: Column, also: Column | bool = True) -> DataFrame:
         """Pairs of documents of different components whose sketches look alike."""
         apart = F.col("a.label") != F.col("b.label")
         longer = F.greatest("a.n_shingles", "b.n_shingles") * self.similarity
         close = (F.least("a.n_shingles", "b.n_shingles") >= longer - 1e-6) & (
             _estimate("a", "b") >= self.margin)
-        return a.alias("a").join(b.alias("b"), on & apart & close).select(
+        return a.alias("a").join(b.alias("b"), on & apart & close & also).select(
             F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"),
             F.col("a.label").alias("la"), F.col("b.label").alias("lb"),
             _estimate("a", "b").alias("estimate"))
 
-    def confirm(self, pairs: DataFrame) -> bool:
-        """Check pairs on their full shingle sets, keep the links and merge components."""
+    def read_sets(self, pairs: DataFrame) -> DataFrame:
+        """Full shingle sets of all documents in ``pairs``; each text is read once at most."""
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        if self.full is not None:
+            ids = ids.join(self.full.select("id"), "id", "left_anti")
+        ids = materialize(ids, "ids")
+        if not ids.isEmpty():
+            more = materialize(self.docs.join(ids, "id", "left_semi").select("id", "text").mapInArrow(
+                _sets(self.size), "id long, shingles array<long>"), "sets")
+            self.full = more if self.full is None else self.full.unionByName(more)
+        return self.full
+
+    def confirm(self, pairs: DataFrame, likely: DataFrame | None = None) -> bool:
+        """Check pairs on their full shingle sets, keep the links and merge components.
+
+        ``likely`` holds more pairs that may have to be checked later.
+        """
         pairs = materialize(pairs.select("a", "b").distinct(), "pairs")
         if pairs.isEmpty():
             return False
-        ids = pairs.select(F.col("a").alias("id")).unionByName(
-            pairs.select(F.col("b").alias("id"))).distinct()
-        sets = materialize(self.docs.join(ids, "id", "left_semi").select("id", "text").mapInArrow(
-            _sets(self.size), "id long, shingles array<long>"), "sets")
-        left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
-        right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
-        shared = F.size(F.array_intersect("sa", "sb"))
-        union = F.size("sa") + F.size("sb") - shared
+        sets = self.read_sets(pairs if likely is None else likely)
+        # Ids fall into ``n`` blocks, and a task checks the pairs between two blocks. A set then
+        # travels once to each task that needs it, not once for each of its pairs.
+        n = max(6, math.ceil((sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) / BLOCK))
+        block = {end: F.pmod(F.xxhash64(end), F.lit(n)) for end in ("a", "b")}
+        cells = pairs.withColumn("cell", block["a"] * n + block["b"])
+        asked = cells.select(F.col("cell").alias("at"), F.explode(F.array("a", "b")).alias("id")).distinct()
         links = materialize(
-            pairs.join(left, "a").join(right, "b")
-            .where(shared >= union * self.similarity - 1e-9).select("a", "b"), "found")
+            asked.join(sets, "id").groupBy("at").cogroup(cells.groupBy("cell"))
+            .applyInArrow(_check(self.similarity), "a long, b long"), "found")
         if links.isEmpty():
             return False
         self.links = links if self.links is None else self.links.unionByName(links)
@@ -151,7 +190,7 @@ class _Join:
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle: int = 5, similarity: float = 0.75, recall: float = 0.9999,
-                    small_node: int = 250_000) -> DataFrame:
+                    small_node: int = 10_000_000) -> DataFrame:
     """One row per document: id, ``n_shingles``, ``component_id`` and ``kept``.
 
     Documents are linked when the Jaccard similarity of their sets of ``shingle``-word runs
@@ -237,16 +276,19 @@ def _meet_pivots(join: _Join, nodes: DataFrame, turn: str) -> bool:
     pivot = nodes.groupBy("node").agg(
         F.min_by(F.struct("id", "label", "n_shingles", *[f"p{i}" for i in range(4)]), order)
         .alias("pivot")).select("node", "pivot.*")
-    pairs = join.near(nodes, pivot, F.col("a.node") == F.col("b.node"))
+    pairs = materialize(join.near(nodes, pivot, F.col("a.node") == F.col("b.node")), "near")
     # One partner is enough to tie two components together.
     best = pairs.groupBy("la", "lb").agg(F.max_by(F.struct("a", "b"), "estimate").alias("p"))
-    return join.confirm(best.select("p.*"))
+    return join.confirm(best.select("p.*"), pairs)
 
 
 def _compare_all(join: _Join, nodes: DataFrame) -> None:
     """Compare all documents of different components within each node."""
+    # Documents that share several nodes are compared in the first of them.
+    nodes = nodes.withColumn("nodes", F.collect_set("node").over(Window.partitionBy("id")))
     on = (F.col("a.node") == F.col("b.node")) & (F.col("a.id") < F.col("b.id"))
-    pairs = materialize(join.near(nodes, nodes, on).distinct(), "near")
+    first = F.col("a.node") == F.array_min(F.array_intersect("a.nodes", "b.nodes"))
+    pairs = materialize(join.near(nodes, nodes, on, first).distinct(), "near")
     # First the likeliest pair of any two components; then all pairs that are still apart.
     best = materialize(pairs.groupBy("la", "lb").agg(
         F.max_by(F.struct("a", "b"), "estimate").alias("p")).select("p.*"), "best")

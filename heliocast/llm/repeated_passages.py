@@ -30,15 +30,20 @@ _LETTERS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15
 _FACTORS = mix(np.arange(1, 64, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03)) | np.uint64(1)
 
 
-def gram_ids(data: np.ndarray, size: int, ids: np.ndarray | None = None, have: int = 1) -> np.ndarray:
-    """Identifiers of the ``size`` bytes from every position (a power of two), by doubling."""
-    ids = _LETTERS[data] if ids is None else ids
-    while have < size:
-        later = np.zeros_like(ids)
-        later[:-have] = ids[have:]
-        ids = mix(ids * np.uint64(3) + later * np.uint64(0x2545F4914F6CDD1D))
-        have *= 2
-    return ids
+def gram_ids(data: np.ndarray, *sizes: int) -> list[np.ndarray]:
+    """Identifiers of the bytes from every position, for gram sizes that are powers of two.
+
+    A gram's identifier comes from those of its halves, so each round reuses the last one.
+    """
+    ids, have, out = _LETTERS[data], 1, []
+    factor = 0x9E3779B97F4A7C15
+    for size in sizes:
+        while have < size:
+            longer = ids * np.uint64(factor)
+            longer[:-have] += ids[have:]
+            ids, have, factor = longer, have * 2, factor * factor % 2**64
+        out.append(mix(ids))
+    return out
 
 
 def _sample(part: Slice, length: int) -> tuple[np.ndarray, ...]:
@@ -49,7 +54,7 @@ def _sample(part: Slice, length: int) -> tuple[np.ndarray, ...]:
     anchors at equal distances.
     """
     reach = length - GRAM + 1
-    short = gram_ids(part.data, SEED_GRAM)
+    short, ids = gram_ids(part.data, SEED_GRAM, GRAM)
     ranked = (short >> np.uint64(32) << np.uint64(32)) | np.arange(len(short), dtype=np.uint64)
     padded = np.full(-(-len(short) // reach) * reach + reach, 2**64 - 1, np.uint64)
     padded[:len(ranked)] = ranked
@@ -63,8 +68,7 @@ def _sample(part: Slice, length: int) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(np.concatenate((
         [True], (np.diff(anchor) != 0) | (np.diff(text) != 0)))[:len(starts)])
     last = np.concatenate((first[1:], [len(starts)])) - 1
-    return text[first], starts[first], starts[last], anchor[first], gram_ids(
-        part.data, GRAM, short, SEED_GRAM)[anchor[first]]
+    return text[first], starts[first], starts[last], anchor[first], ids[anchor[first]]
 
 
 def _sampled(length: int):
@@ -104,35 +108,33 @@ def _refined(length: int, step: int):
         for batch in batches:
             ranges = batch.column(3)
             for part in text_slices(batch.column(2)):
-                ids = gram_ids(part.data, GRAM)
-                for i in range(len(part.bounds) - 1):
-                    base, end = part.bounds[i], part.bounds[i + 1]
-                    row = part.first + i
-                    anchor, near, far, witness = (
-                        np.asarray(f, np.int64) for f in ranges.slice(row, 1).flatten().flatten())
-                    count = far // step - near // step + 1
-                    of = np.repeat(np.arange(len(anchor)), count)
-                    place = np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
-                    low = (near[of] // step + place) * step  # piece: distances low..low+step-1
-                    a = anchor[of] + base
-                    core = _joined(ids, a - low, length - step + 1, 0)
-                    begin = a - low - step + 1
-                    inside = (begin >= base) & (begin + length + step - 1 <= end)
-                    safe = np.where(inside, begin, base)
-                    wide = length + step - 1
-                    whole = [_joined(ids, safe, wide, k) if end - base >= wide else core * 0
-                             for k in (0, 1)]
-                    n = len(of)
-                    yield pa.record_batch({
-                        "id": pa.array(np.full(n, batch.column(0)[row].as_py())),
-                        "mark": pa.array(np.full(n, batch.column(1)[row].as_py())),
-                        "anchor": anchor[of].astype(np.int32),
-                        "near": np.maximum(near[of], low).astype(np.int32),
-                        "far": np.minimum(far[of], low + step - 1).astype(np.int32),
-                        "witness": witness[of].astype(np.int32),
-                        "low": low.astype(np.int32), "core": core,
-                        "whole": pa.array(whole[0], mask=~inside),
-                        "whole2": pa.array(whole[1], mask=~inside)})
+                ids, = gram_ids(part.data, GRAM)
+                rows = ranges.slice(part.first, len(part.bounds) - 1)
+                anchor, near, far, witness = (np.asarray(f, np.int64) for f in rows.flatten().flatten())
+                text = np.repeat(np.arange(len(rows)), rows.value_lengths())
+                count = far // step - near // step + 1
+                of = np.repeat(np.arange(len(anchor)), count)
+                place = np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
+                low = (near[of] // step + place) * step  # piece: distances low..low+step-1
+                base, end = part.bounds[text[of]], part.bounds[text[of] + 1]
+                a = anchor[of] + base
+                core = _joined(ids, a - low, length - step + 1, 0)
+                wide = length + step - 1
+                begin = a - low - step + 1
+                inside = (begin >= base) & (begin + wide <= end)
+                whole = np.zeros((2, len(of)), np.int64)
+                for k in (0, 1):
+                    whole[k, inside] = _joined(ids, begin[inside], wide, k)
+                names = pa.array(text[of] + part.first)
+                yield pa.record_batch({
+                    "id": batch.column(0).take(names), "mark": batch.column(1).take(names),
+                    "anchor": anchor[of].astype(np.int32),
+                    "near": np.maximum(near[of], low).astype(np.int32),
+                    "far": np.minimum(far[of], low + step - 1).astype(np.int32),
+                    "witness": witness[of].astype(np.int32),
+                    "low": low.astype(np.int32), "core": core,
+                    "whole": pa.array(whole[0], mask=~inside),
+                    "whole2": pa.array(whole[1], mask=~inside)})
     return run
 
 

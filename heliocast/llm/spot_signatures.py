@@ -35,7 +35,8 @@ def signatures(text: Column, anchors: Sequence[str] = ANCHORS, chain: int = CHAI
     """
     plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
     common = "|".join(sorted(set(anchors), key=lambda w: (-len(w), w)))
-    spots = F.split(F.concat(F.lit(" "), F.trim(plain), F.lit(" ")), f"(?: (?:{common})(?= ))+")
+    spots = F.split(F.concat(F.lit(" "), F.trim(plain), F.lit(" ")), f" (?:{common})(?= )")
+    spots = F.filter(spots, lambda part: F.length(part) > 1)
 
     def chains(parts: Column) -> Column:
         """Each part begins after common words; a short one goes on in the next ones."""

@@ -20,6 +20,7 @@ import os
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,8 +36,9 @@ _PAYLOAD = struct.Struct("<qB")
 _CHECK = struct.Struct("<I")
 NO_ID = -(2**63)  # stands for a NULL document id
 
-# A space beside other white space; elsewhere no token reaches across a space.
-_SPACES = re.compile(r" \s|\s ")
+# White space that may make tokens of several characters. Elsewhere, a token ends before each
+# space and each line feed.
+_SPACES = re.compile(r" \s|\s |\s\s\s|\s\s\Z|[^\S\n]\n|\n[^\S\n]")
 
 
 def masked_crc(data: bytes) -> int:
@@ -89,23 +91,26 @@ class _Encoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, f"<u{self.width}").tobytes() for e in found]
+        return [array("H" if self.width == 2 else "I", e.ids).tobytes() for e in found]
 
     def encode(self, texts: list[str], memory: int = 700_000) -> list[bytes]:
         """Token ids of each text, equal to those of encoding it whole."""
         if len(self.pieces) > memory:
             self.pieces.clear()
-        split = [None if _SPACES.search(t) else t.split(" ") for t in texts]
-        new = {" " + p for parts in split if parts for p in parts[1:]}
-        new.update(parts[0] for parts in split if parts)
-        fresh = [p for p in new if p not in self.pieces]
-        self.pieces.update(zip(fresh, self._encode(fresh)))
-        get = self.pieces.__getitem__
-        return [
-            self._encode([text])[0] if parts is None
-            else get(parts[0]) + b"".join([get(" " + p) for p in parts[1:]])
-            for text, parts in zip(texts, split)
-        ]
+        out, split = [], []
+        for text in texts:
+            if _SPACES.search(text):
+                out.append(self._encode([text])[0])
+            else:
+                first, *rest = text.replace("\n", " \n").split(" ")
+                out.append(self._encode([first])[0] if first else b"")
+                split.append((len(out) - 1, rest))
+        known = self.pieces
+        fresh = list({p for _, rest in split for p in rest if p not in known})
+        known.update(zip(fresh, self._encode([p if p[:1] == "\n" else " " + p for p in fresh])))
+        for i, rest in split:
+            out[i] += b"".join(map(known.__getitem__, rest))
+        return out
 
 
 def _write(path: str, end_id: int):
