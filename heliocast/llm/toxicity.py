@@ -7,7 +7,6 @@ as toxic as its worst window. Training and scoring are plain numpy.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from heliocast.llm.arrow_text import text_slices
+from heliocast.llm.arrow_text import mix, text_slices
 from heliocast.llm.language import fold, words
 
 WINDOW = 32  # words that the network reads at once
@@ -25,53 +24,64 @@ STRIDE = 16  # words between the starts of two windows
 HIDDEN = 8  # units per direction
 INPUTS = 6  # numbers per word
 PADDING = 0  # row of the inputs that stands for no word
+BUCKETS = 2**20  # hash buckets for evidence
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _runs(word: bytes) -> set[bytes]:
-    """Character runs of three to six bytes, with marks at both ends of the word."""
-    marked = b"^" + word + b"$"
-    return {marked[i:i + n] for n in range(3, 7) for i in range(len(marked) - n + 1)}
+def word_buckets(known: list[bytes]) -> np.ndarray:
+    """Hash buckets of each word: itself first, then its runs of three to five bytes.
 
-
-class Evidence(NamedTuple):
-    """Log odds that words and character runs lend to the toxic class."""
-
-    words: dict[bytes, float]
-    runs: dict[bytes, float]
-
-    def inputs(self, word: bytes) -> tuple[float, ...]:
-        found = [self.runs[r] for r in _runs(word) if r in self.runs]
-        return (self.words.get(word, 0.0), max(found, default=0.0), min(found, default=0.0),
-                sum(found) / (len(word) + 1), len(word) / 10, 1.0)
-
-
-def gather_evidence(texts: list[list[bytes]], labels: np.ndarray) -> Evidence:
-    """Smoothed log odds of all words and runs that two or more texts hold."""
-    base = min(max(labels.mean(), 1e-3), 1 - 1e-3)
-    runs_of: dict[bytes, set[bytes]] = {}
-    seen = {"words": (Counter(), Counter()), "runs": (Counter(), Counter())}
+    Runs include a mark at both ends of the word. Places beyond the word hold bucket
+    ``BUCKETS``, which never has any evidence.
+    """
+    width = max(map(len, known)) + 2
+    letters = np.frombuffer(b"".join((b"^" + w + b"$").ljust(width, b"\0") for w in known),
+                            np.uint8).reshape(-1, width).T.astype(np.uint64)
+    whole = np.zeros(len(known), np.uint64)
+    for column in letters:
+        whole = np.where(column > 0, whole * _STEP + column, whole)
+    found = [(mix(whole) % BUCKETS).astype(np.int32)]
+    for size in (3, 4, 5):
+        for at in range(width - size + 1):
+            name = np.full(len(known), size, np.uint64)
+            for column in letters[at:at + size]:
+                name = name * _STEP + column
+            found.append(np.where(letters[at + size - 1] > 0, mix(name) % BUCKETS, BUCKETS).astype(np.int32))
+    return np.stack(found, axis=1)
+
+
+def text_buckets(found: list[bytes]) -> np.ndarray:
+    """The distinct buckets of all words of a text."""
+    return np.unique(word_buckets(sorted(set(found)))) if found else np.zeros(0, np.int32)
+
+
+def gather_evidence(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Smoothed log odds that each bucket lends to the toxic class, from texts' buckets."""
+    base = min(max(labels.mean(), 1e-3), 1 - 1e-3) if len(labels) else 0.5
+    seen = np.zeros((2, BUCKETS + 1))
     for found, label in zip(texts, labels):
-        unique = set(found)
-        runs: set[bytes] = set()
-        for word in unique:
-            if word not in runs_of:
-                runs_of[word] = _runs(word)
-            runs |= runs_of[word]
-        seen["words"][int(label)].update(unique)
-        seen["runs"][int(label)].update(runs)
-
-    def odds(clean: Counter, toxic: Counter) -> dict[bytes, float]:
-        out = {}
-        for name in clean.keys() | toxic.keys():
-            n = clean[name] + toxic[name]
-            if n > 1:
-                share = (toxic[name] + 3 * base) / (n + 3)
-                value = np.log(share / (1 - share)) - np.log(base / (1 - base))
-                if abs(value) > 0.5:
-                    out[name] = float(value)
-        return out
-
-    return Evidence(odds(*seen["words"]), odds(*seen["runs"]))
+        seen[int(label), found] += 1
+    n = seen.sum(axis=0)
+    share = (seen[1] + 3 * base) / (n + 3)
+    odds = np.log(share / (1 - share)) - np.log(base / (1 - base))
+    odds[(n < 2) | (np.abs(odds) < 0.5)] = 0
+    odds[BUCKETS] = 0
+    return odds.astype(np.float32)
+
+
+def word_inputs(evidence: np.ndarray, known: list[bytes]) -> np.ndarray:
+    """What the network sees of each word: evidence of the word and of its runs, and its length."""
+    out = np.zeros((len(known), INPUTS), np.float32)
+    lengths = np.array([len(w) for w in known])
+    order = np.argsort(lengths, kind="stable")
+    for at in range(0, len(order), 4096):
+        rows = order[at:at + 4096]
+        found = evidence[word_buckets([known[i] for i in rows])]
+        runs = found[:, 1:]
+        out[rows] = np.stack((found[:, 0], runs.max(axis=1), runs.min(axis=1),
+                              runs.sum(axis=1) / (lengths[rows] + 1), lengths[rows] / 10,
+                              np.ones(len(rows))), axis=1)
+    return out
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -167,7 +177,7 @@ def _steps(inputs: np.ndarray, rows: np.ndarray, first: np.ndarray, end: np.ndar
 
 
 class ToxicityModel(NamedTuple):
-    evidence: Evidence
+    evidence: np.ndarray
     weights: dict[str, np.ndarray]
     scale: tuple[float, float]  # from the worst window's logit to the text's
 
@@ -175,14 +185,14 @@ class ToxicityModel(NamedTuple):
 class _Inputs:
     """Inputs of each distinct word, worked out once."""
 
-    def __init__(self, evidence: Evidence):
+    def __init__(self, evidence: np.ndarray):
         self.evidence, self.known = evidence, {b"": PADDING}
         self.rows = np.zeros((1, INPUTS), np.float32)
 
     def look_up(self, texts: list[list[bytes]]) -> np.ndarray:
         fresh = [w for w in set().union(*texts) if w not in self.known] if texts else []
         if fresh:
-            new = np.array([self.evidence.inputs(w) for w in fresh], np.float32)
+            new = word_inputs(self.evidence, fresh)
             self.known.update(zip(fresh, range(len(self.rows), len(self.rows) + len(fresh))))
             self.rows = np.concatenate((self.rows, new))
         return np.array([self.known[w] for found in texts for w in found], np.int64)
@@ -211,7 +221,8 @@ def train(texts: list[list[bytes]], labels: np.ndarray, rounds: int = 5, steps:
     network learns how far to trust it. A toxic text teaches through its worst window, a clean
     one through its worst and a random window; each round looks for the worst ones anew.
     """
-    evidence = gather_evidence(texts, labels)
+    buckets = [text_buckets(t) for t in texts]
+    evidence = gather_evidence(buckets, labels)
     weights = initial_weights(seed)
     if not 0 < labels.sum() < len(labels):
         return ToxicityModel(evidence, weights, (0.0, -4.0 if labels.sum() == 0 else 4.0))
@@ -220,7 +231,7 @@ def train(texts: list[list[bytes]], labels: np.ndarray, rounds: int = 5, steps:
     sides = []
     for mine in (half, ~half):
         other = np.flatnonzero(~mine)
-        known = gather_evidence([texts[i] for i in other], labels[other]) if len(other) else evidence
+        known = gather_evidence([buckets[i] for i in other], labels[other])
         chosen = np.flatnonzero(mine)
         if len(chosen):
             sides.append((_Inputs(known), [texts[i] for i in chosen], labels[chosen]))
@@ -277,7 +288,7 @@ def _scale(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return max(float(slope), 0.0), float(shift)
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 4000, characters: int = 20_000,
+def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 3000, characters: int = 20_000,
                    id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
                    ) -> ToxicityModel:
     """Train on at most ``most`` labelled texts, drawn by a hash of their id.
