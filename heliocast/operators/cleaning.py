@@ -32,7 +32,7 @@ from heliocast.functions.scalar import (
     timestamp_from_parts,
 )
 from heliocast.operators.series import carry_forward, hourly_gaps, month_chunk
-from heliocast.sources.tables import WEATHER_MEASURES
+from heliocast.sources.tables import WEATHER_FILE_COLUMNS, WEATHER_MEASURES
 
 # Site attributes repeated on each reading row, carried forward over gaps.
 ATTRIBUTE_COLUMNS = ["site_id", "address", "public_url", "installation_date", "uid"]
@@ -140,14 +140,7 @@ def weather_lines(weather: DataFrame) -> DataFrame:
     )
 
 
-INGEST_COLUMNS = (
-    ["site_name", "ts"]
-    + WEATHER_MEASURES[:7]
-    + ["cloud_fill_flag", "cloud_type"]
-    + WEATHER_MEASURES[7:10]
-    + ["fill_flag"]
-    + WEATHER_MEASURES[10:]
-)
+INGEST_COLUMNS = ["site_name", "ts", *WEATHER_FILE_COLUMNS]
 
 
 def ingest_weather(weather: DataFrame) -> DataFrame:

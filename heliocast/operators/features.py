@@ -26,17 +26,14 @@ def category_vocabulary(df: DataFrame, col: str, max_categories: int = 15) -> Da
     return ranked.select(F.col(col).alias("value"), code.cast("int").alias("code"))
 
 
-def one_hot_long(df: DataFrame, keys: list[str], col: str, vocabulary: DataFrame,
-                 max_codes: int = 64) -> DataFrame:
+def one_hot_long(df: DataFrame, keys: list[str], col: str, vocabulary: DataFrame) -> DataFrame:
     """One row per input row and vocabulary code: 1.0 where the row's value maps to
     the code, else 0.0. Values absent from the vocabulary count as 'other' (−1).
 
-    Only the values that keep their own code (at most ``max_codes``) reach the driver;
-    each row is expanded by a narrow ``inline`` over that fixed list, with no join."""
+    Only the values that keep their own code reach the driver, as many as the vocabulary
+    was limited to; each row is expanded by a narrow ``inline`` over that fixed list, with no join."""
     own = vocabulary.where(F.col("code").isNull() | (F.col("code") != -1))
-    kept = [(r["value"], r["code"]) for r in own.limit(max_codes + 1).collect()]
-    if len(kept) > max_codes:
-        raise ValueError(f"vocabulary of {col} holds more than {max_codes} codes")
+    kept = [(r["value"], r["code"]) for r in own.collect()]
     has_other = bool(vocabulary.where(F.col("code") == -1).limit(1).collect())
     matches = [(F.col(col).eqNullSafe(F.lit(v)), c) for v, c in kept]
     cells = [F.struct(F.lit(c).cast("int").alias("code"), m.cast("double").alias("value"))

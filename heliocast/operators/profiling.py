@@ -15,7 +15,6 @@ import numpy as np
 from heliocast.functions.scalar import equal_width_bin
 from heliocast.operators.linalg import pairwise_moments
 from heliocast.operators.quantiles import exact_quantiles
-from heliocast.session import join_side
 
 
 def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
@@ -150,8 +149,7 @@ def seasonal_box_stats(df: DataFrame, value: str, group: F.Column, group_name: s
         "_lf", F.col("q1") - 1.5 * F.col("iqr")
     ).withColumn("_uf", F.col("q3") + 1.5 * F.col("iqr"))
     inside = (F.col("v") >= F.col("_lf")) & (F.col("v") <= F.col("_uf"))
-    # One row per group, and exact_quantiles caps the number of groups it keeps.
-    stats = g.join(F.broadcast(fences), group_name).groupBy(group_name).agg(
+    stats = g.join(fences, group_name).groupBy(group_name).agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.when(inside, F.col("v"))).alias("lower_whisker"),
         F.max(F.when(inside, F.col("v"))).alias("upper_whisker"),
@@ -172,7 +170,7 @@ def joint_histogram(df: DataFrame, x: str, y: str, by: F.Column, by_name: str,
         F.min("_x").alias("_xlo"), F.max("_x").alias("_xhi"),
         F.min("_y").alias("_ylo"), F.max("_y").alias("_yhi"),
     )
-    binned = base.join(join_side(ranges, "histogram_ranges"), by_name).select(
+    binned = base.join(ranges, by_name).select(
         by_name,
         equal_width_bin("_x", "_xlo", "_xhi", bins).alias("x_bin"),
         equal_width_bin("_y", "_ylo", "_yhi", bins).alias("y_bin"),

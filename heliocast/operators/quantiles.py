@@ -1,136 +1,44 @@
 """Exact and approximate quantiles per group, without gathering a group in one task.
 
-``exact_quantiles`` finds each needed order statistic by repeated bucket counting:
-every pass is one distributed aggregate of counts per (group, target, bucket) over
-the values inside the current interval; the bucket holding the target rank becomes
-the next interval. Once an interval holds few values (or one distinct value) they are
-gathered and the exact one is picked. Only the interval table, whose size is
-groups × targets, moves between passes, so the number of groups must be small
-(columns, calendar months). Quantiles interpolate linearly at position p·(n−1), like
-``percentile`` and DuckDB's ``quantile_cont``.
+Quantiles interpolate linearly at position p·(n−1), like ``percentile`` and DuckDB's
+``quantile_cont``.
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
-
-_BUCKETS = 4096
-_GATHER = 50000
-_MAX_PASSES = 16
-# Most groups whose intervals are kept on the driver; more groups need the approximate
-# quantiles, which run as one aggregate.
-MAX_GROUPS = 10_000
-
 
-def _targets(stats: pd.DataFrame, probs: list[float]) -> pd.DataFrame:
-    rows = []
-    for rec in stats.itertuples(index=False):
-        n = int(rec.n)
-        for p in probs:
-            k = p * (n - 1)
-            for idx in {math.floor(k), math.ceil(k)}:
-                rows.append((rec.g, idx))
-    return pd.DataFrame(rows, columns=["g", "idx"]).drop_duplicates()
+from heliocast.operators.ranking import running_total
 
 
 def exact_quantiles(df: DataFrame, group: str, value: str, probs: list[float]) -> DataFrame:
     """Rows ``(group, p, n, q)`` with q the interpolated p-quantile of non-null values.
 
-    ``group`` must have few distinct values: the per-target intervals are kept on the
-    driver between passes and broadcast to the scan.
+    Equal values of a group are counted first. Running totals over ranges of the counted
+    values then tell which ranks each value holds, and the two values around every quantile
+    are kept. Any number of groups of any size takes the same steps. NULL is a group.
     """
-    spark = df.sparkSession
-    v = df.select(F.col(group).cast("string").alias("g"), F.col(value).cast("double").alias("v"))
-    v = v.where(F.col("v").isNotNull() & ~F.isnan("v"))
-    stats = v.groupBy("g").agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")
-    ).limit(MAX_GROUPS + 1).toPandas()
-    if len(stats) > MAX_GROUPS:
-        raise ValueError(f"exact quantiles keep at most {MAX_GROUPS} groups; "
-                         "use approximate quantiles for more")
-    out_schema = StructType([
-        StructField(group, df.schema[group].dataType), StructField("p", DoubleType()),
-        StructField("n", LongType()), StructField("q", DoubleType()),
-    ])
-    if stats.empty:
-        return spark.createDataFrame([], out_schema)
-    t = _targets(stats, probs).merge(stats, on="g")
-    t["below"] = 0
-    t["count"] = t["n"]
-    t["answer"] = t["lo"].where(t["lo"] == t["hi"])
-    iv_schema = "g string, idx long, lo double, hi double, below long"
-    for _ in range(_MAX_PASSES):
-        active = t[t["answer"].isna()]
-        if active.empty:
-            break
-        small = active[active["count"] <= _GATHER]
-        big = active[active["count"] > _GATHER]
-        if not small.empty:
-            # Targets sharing an interval (all of a group's, at first) gather it once.
-            shared = (small.groupby(["g", "lo", "hi", "below"], as_index=False)["idx"]
-                      .agg(lambda s: [int(i) for i in s]).rename(columns={"idx": "idxs"}))
-            iv = spark.createDataFrame(
-                shared, "g string, lo double, hi double, below long, idxs array<long>")
-            got = (
-                v.join(F.broadcast(iv), "g")
-                .where(F.col("v").between(F.col("lo"), F.col("hi")))
-                .groupBy("g", "lo", "hi", "below", "idxs")
-                .agg(F.sort_array(F.collect_list("v")).alias("vals"))
-                .select("g", "below", "vals", F.explode("idxs").alias("idx"))
-                .select("g", "idx", F.element_at("vals", (F.col("idx") - F.col("below") + 1)
-                                                   .cast("int")).alias("answer"))
-                .toPandas()
-            )
-            for rec in got.itertuples(index=False):
-                m = (t["g"] == rec.g) & (t["idx"] == rec.idx)
-                t.loc[m, "answer"] = rec.answer
-        if not big.empty:
-            iv = spark.createDataFrame(big[["g", "idx", "lo", "hi", "below"]], iv_schema)
-            width = (F.col("hi") - F.col("lo")) / F.lit(float(_BUCKETS))
-            bucket = F.least(
-                F.floor((F.col("v") - F.col("lo")) / width).cast("long"), F.lit(_BUCKETS - 1)
-            )
-            counts = (
-                v.join(F.broadcast(iv), "g")
-                .where(F.col("v").between(F.col("lo"), F.col("hi")))
-                .groupBy("g", "idx", "below", bucket.alias("b"))
-                .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("bmin"),
-                     F.max("v").alias("bmax"))
-            )
-            w = Window.partitionBy("g", "idx").orderBy("b").rowsBetween(
-                Window.unboundedPreceding, -1
-            )
-            rank = F.col("idx") - F.col("below")
-            chosen = (
-                counts.withColumn("before", F.coalesce(F.sum("c").over(w), F.lit(0)))
-                .where((F.col("before") <= rank) & (rank < F.col("before") + F.col("c")))
-                .toPandas()
-            )
-            for rec in chosen.itertuples(index=False):
-                m = (t["g"] == rec.g) & (t["idx"] == rec.idx)
-                t.loc[m, "lo"] = rec.bmin
-                t.loc[m, "hi"] = rec.bmax
-                t.loc[m, "below"] = rec.below + rec.before
-                t.loc[m, "count"] = rec.c
-                if rec.bmin == rec.bmax:
-                    t.loc[m, "answer"] = rec.bmin
-    rows = []
-    for rec in stats.itertuples(index=False):
-        n = int(rec.n)
-        sel = t[t["g"] == rec.g].set_index("idx")["answer"]
-        for p in probs:
-            k = p * (n - 1)
-            lo_i, hi_i = math.floor(k), math.ceil(k)
-            a, b = float(sel[lo_i]), float(sel[hi_i])
-            rows.append((rec.g, float(p), n, a + (k - lo_i) * (b - a)))
-    pdf = pd.DataFrame(rows, columns=["g", "p", "n", "q"])
-    res = spark.createDataFrame(pdf, "g string, p double, n long, q double")
-    return res.select(F.col("g").cast(df.schema[group].dataType).alias(group), "p", "n", "q")
+    values = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where(
+        F.col("v").isNotNull() & ~F.isnan("v"))
+    counts = values.groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"))
+    sizes = values.groupBy(F.col("g").alias("of")).agg(F.count(F.lit(1)).alias("n"))
+    ranked = running_total(counts, ["v"], "c", by=["g"]).join(
+        sizes, F.col("g").eqNullSafe(F.col("of")))
+
+    def at(rank: F.Column) -> F.Column:
+        holds = (F.col("before") <= rank) & (rank < F.col("before") + F.col("c"))
+        return F.max(F.when(holds, F.col("v")))
+
+    place = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    around = ranked.groupBy("g", "n").agg(
+        *[at(F.floor(k)).alias(f"lo{i}") for i, k in enumerate(place)],
+        *[at(F.ceil(k)).alias(f"hi{i}") for i, k in enumerate(place)])
+    quantiles = [
+        F.struct(F.lit(float(p)).alias("p"), F.col("n"),
+                 (F.col(f"lo{i}") + (k - F.floor(k)) * (F.col(f"hi{i}") - F.col(f"lo{i}"))).alias("q"))
+        for i, (p, k) in enumerate(zip(probs, place))]
+    return around.select(F.col("g").alias(group), F.inline(F.array(*quantiles)))
 
 
 def approx_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[float],

@@ -9,7 +9,7 @@ from heliocast.operators import features, splits
 from heliocast.plans.inputs import clean_table
 from heliocast.plans.profile import weekly_production
 from heliocast.roles import PAST_COVARIATES, TABULAR_FEATURES, TARGET
-from heliocast.session import join_side, scratch_path
+from heliocast.session import scratch_path
 from heliocast.sources.sinks import write_table
 from heliocast.plans.profile import WEEKLY_PRODUCTION_SQL, _CLEAN
 
@@ -60,23 +60,24 @@ def standardized_features(spark: SparkSession, data_dir: str, fit_on: str = "tra
     path = scratch_path(spark, f"standardizer_{fit_on}")
     write_table(stats, path)
     stats = spark.read.parquet(path)
-    long = rows.select("site_name", "ts", *TABULAR_FEATURES).unpivot(
-        ["site_name", "ts"], TABULAR_FEATURES, "feature", "x"
-    )
-    return long.join(join_side(stats, "standardizer_stats"), "feature").select(
-        "site_name", "ts", "feature",
-        F.when(F.col("sd") > 0, (F.col("x") - F.col("mean")) / F.col("sd"))
-        .otherwise(F.lit(0.0)).alias("value"),
-    )
+    # One row of statistics per feature: few enough to go into the expressions.
+    scaled = [((F.col(r["feature"]) - r["mean"]) / r["sd"] if r["sd"] else F.lit(0.0)).alias(r["feature"])
+              for r in stats.collect()]
+    return rows.select("site_name", "ts", *scaled).unpivot(
+        ["site_name", "ts"], TABULAR_FEATURES, "feature", "value")
 
 
 SCALED_COLUMNS = [TARGET] + PAST_COVARIATES
 
 
-def site_ranges(spark: SparkSession, data_dir: str, cols: list[str] | None = None) -> DataFrame:
+def site_ranges(spark: SparkSession, data_dir: str, cols: list[str] | None = None,
+                three_way: bool = False) -> DataFrame:
     """Per-site min and max of the target and past covariates over training rows,
-    written to the work folder and read back."""
-    rows = split_clean(spark, data_dir).where(F.col("split") == "train")
+    written to the work folder and read back. ``three_way`` takes the training rows of the
+    split that also has validation rows."""
+    split = (splits.split_three_way(clean_table(spark, data_dir)) if three_way
+             else split_clean(spark, data_dir))
+    rows = split.where(F.col("split") == "train")
     ranges = features.fit_minmax_by_series(rows, "site_name", cols or SCALED_COLUMNS)
     path = scratch_path(spark, "site_ranges")
     write_table(ranges, path)
@@ -87,10 +88,14 @@ def minmax_scaled_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target and past covariates scaled to [0, 1] per site with training-row ranges,
     long form with the ranges kept beside each value for inversion."""
     ranges = site_ranges(spark, data_dir)
-    long = clean_table(spark, data_dir).select("site_name", "ts", *SCALED_COLUMNS).unpivot(
-        ["site_name", "ts"], SCALED_COLUMNS, "column_name", "x"
-    )
-    return long.join(ranges, ["site_name", "column_name"], "left").select(
+    # All ranges of a site meet its rows as one map, before those are unpivoted.
+    wide = ranges.groupBy("site_name").agg(F.map_from_entries(F.collect_list(
+        F.struct("column_name", F.struct("lo", "hi")))).alias("ranges"))
+    long = clean_table(spark, data_dir).select("site_name", "ts", *SCALED_COLUMNS).join(
+        wide, "site_name", "left").unpivot(
+        ["site_name", "ts", "ranges"], SCALED_COLUMNS, "column_name", "x")
+    found = F.try_element_at("ranges", F.col("column_name"))
+    return long.withColumns({"lo": found["lo"], "hi": found["hi"]}).select(
         "site_name", "ts", "column_name",
         features.minmax_value("x", "lo", "hi").alias("value"), "lo", "hi",
     )

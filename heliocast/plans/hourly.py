@@ -204,9 +204,9 @@ def drop_blocks(spark: SparkSession, data_dir: str, frac: float = 0.1, block: in
 
 # Quantile model.
 
-def _scaled_panel(spark: SparkSession, data_dir: str, frac_train: float = 0.8) -> DataFrame:
+def _scaled_panel(spark: SparkSession, data_dir: str, three_way: bool = False) -> DataFrame:
     panel = hourly_panel(spark, data_dir)
-    ranges = site_ranges(spark, data_dir).withColumn(
+    ranges = site_ranges(spark, data_dir, three_way=three_way).withColumn(
         "column_name", F.when(F.col("column_name") == TARGET, "target").otherwise(F.col("column_name")))
     return features.minmax_wide(panel, "site_name", ["target"] + PAST_COVARIATES, ranges)
 
@@ -234,7 +234,7 @@ def _quantile_training_rows(spark: SparkSession, data_dir: str, lags: int,
 
     Rows keep missing past values as NULL: a model reading fewer lags may still use
     them. Rows without a role, target or covariates are left out."""
-    panel = _scaled_panel(spark, data_dir)
+    panel = _scaled_panel(spark, data_dir, three_way)
     rows = _quantile_rows(panel, lags, 1)
     if three_way:
         s = splits.split_three_way(clean_table(spark, data_dir))
@@ -251,7 +251,7 @@ def _quantile_training_rows(spark: SparkSession, data_dir: str, lags: int,
     return materialize(rows.select("past", "cov", "y", "role"), "quantile_rows")
 
 
-def _fit_quantile(spark: SparkSession, data_dir: str, lags: int = LAGS, capacity: int = 25,
+def _fit_quantile(spark: SparkSession, data_dir: str, lags: int = LAGS, capacity: int = 0,
                   reg: float = 0.01, passes: int = 15, three_way: bool = False):
     rows = _quantile_training_rows(spark, data_dir, lags, three_way)
     return hourly.fit_quantile_model(rows, lags, len(FUTURE_COVARIATES), QUANTILES, passes, reg,
@@ -499,6 +499,20 @@ def tune_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
 VAR_COLUMNS = [TARGET] + WEATHER_MEASURES
 
 
+def ridge_from_moments(m: np.ndarray, n_in: int, penalty: float) -> np.ndarray:
+    """Ridge coefficients, intercept first, from the moments of (1, inputs, outputs).
+
+    Columns are standardised before the penalty, so their units don't matter."""
+    mean = m[0, 1:] / m[0, 0]
+    cov = m[1:, 1:] / m[0, 0] - np.outer(mean, mean)
+    scale = np.sqrt(np.maximum(np.diag(cov), 0))
+    scale[scale <= 1e-9 * (np.abs(mean) + 1e-300)] = np.inf  # a constant column explains nothing
+    r = cov[:n_in] / scale[:n_in, None]
+    beta = np.linalg.solve(r[:, :n_in] / scale[:n_in] + penalty * np.eye(n_in), r[:, n_in:])
+    beta /= scale[:n_in, None]
+    return np.vstack([mean[n_in:] - mean[:n_in] @ beta, beta])
+
+
 def multivariate_var_forecast(spark: SparkSession, data_dir: str, site: str | None = None,
                               lags: int = LAGS, block: int = BLOCK, horizon: int = 12,
                               penalty: float = 1e-3) -> DataFrame:
@@ -542,13 +556,7 @@ def multivariate_var_forecast(spark: SparkSession, data_dir: str, site: str | No
     if m[0, 0] <= 0:
         # No site has a complete window of lags + block hours: nothing to train on.
         return spark.createDataFrame([], schema)
-    a, b = m[: 1 + n_in, : 1 + n_in], m[: 1 + n_in, 1 + n_in:]
-    pen = penalty * np.trace(a) / (1 + n_in) * np.eye(1 + n_in)
-    pen[0, 0] = 0.0
-    try:
-        coef = np.linalg.solve(a + pen, b)
-    except np.linalg.LinAlgError:
-        coef = np.linalg.pinv(a + pen, hermitian=True) @ b
+    coef = ridge_from_moments(m, n_in, penalty)
     if site is None:
         site = clean.groupBy("site_name").count().orderBy(F.col("count").desc(), "site_name").first()[0]
     w = Window.partitionBy("site_name").orderBy("ts")

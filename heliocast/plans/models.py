@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heliocast.functions.scalar import hash_uniform
+from heliocast.operators.ranking import running_total
 from heliocast.operators import decomposition, evaluation, profiling, regression, splits
 from heliocast.plans.features import split_clean
 from heliocast.plans.inputs import clean_table
@@ -131,32 +132,21 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10,
-                           seed: int = 42, bucket_rows: int = 4096) -> DataFrame:
+                           seed: int = 42) -> DataFrame:
     """Mean fall in test R² of the ridge model when one feature is shuffled.
 
-    Shuffles are distributed: for each repeat the test rows are spread over hash buckets
-    of about ``bucket_rows`` rows, and inside each bucket row k takes the features of the
-    row ranked k by a seeded draw. One such permutation per repeat serves every feature
-    (each feature is shuffled on its own). All (repeat, feature) R² values come from one
-    aggregate."""
+    For each repeat, all test rows are ranked by site and time and again by a seeded draw,
+    and row k takes the features of the row drawn k-th. One such permutation per repeat
+    serves every feature (each feature is shuffled on its own). All (repeat, feature) R²
+    values come from one aggregate."""
     fit = regression.ridge(_train(spark, data_dir), TARGET, TABULAR_FEATURES, 1.0)
     test = _test(spark, data_dir).select("site_name", "ts", TARGET, *TABULAR_FEATURES)
-    n = test.count()
-    buckets = max(1, n // bucket_rows)
-    reps = test.withColumn("rep", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
-    reps = reps.withColumn(
-        "bucket", F.pmod(F.xxhash64(F.lit(seed), "rep", "site_name", "ts"), F.lit(buckets))
-    )
-    by_time = Window.partitionBy("rep", "bucket").orderBy("site_name", "ts")
-    by_draw = Window.partitionBy("rep", "bucket").orderBy(
-        hash_uniform(seed + 1, "rep", "site_name", "ts"), "site_name", "ts"
-    )
-    ranked = reps.withColumn("_self", F.row_number().over(by_time)).withColumn(
-        "_draw", F.row_number().over(by_draw)
-    )
-    donors = ranked.select("rep", "bucket", F.col("_self").alias("_draw"),
-                           *[F.col(f).alias(f"_p_{f}") for f in TABULAR_FEATURES])
-    paired = ranked.join(donors, ["rep", "bucket", "_draw"])
+    rows = running_total(test, ["site_name", "ts"], F.lit(1), name="_self")
+    reps = F.explode(F.sequence(F.lit(1), F.lit(repeats)))
+    drawn = test.withColumn("rep", reps).withColumn("_u", hash_uniform(seed + 1, "rep", "site_name", "ts"))
+    donors = running_total(drawn, ["_u", "site_name", "ts"], F.lit(1), by=["rep"], name="_self").select(
+        "rep", "_self", *[F.col(f).alias(f"_p_{f}") for f in TABULAR_FEATURES])
+    paired = rows.join(donors, "_self")
     base = fit.prediction()
     exprs = [F.count(F.lit(1)).alias("n"), F.var_pop(TARGET).alias("var"),
              F.avg((F.col(TARGET) - base) ** 2).alias("mse_base")]

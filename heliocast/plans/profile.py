@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from heliocast.operators import profiling, resample
 from heliocast.operators.quantiles import approx_quantiles
+from heliocast.operators.ranking import running_total
 from heliocast.plans.inputs import clean_table
 from heliocast.roles import CLEAN_NUMERIC, TARGET
 
@@ -24,8 +25,8 @@ def site_total_production(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = clean_table(spark, data_dir).groupBy("site_name").agg(
         F.sum("kwh").alias("total_kwh"), F.count(F.lit(1)).alias("hours")
     )
-    w = Window.orderBy(F.col("total_kwh").desc(), F.col("site_name").asc())
-    return totals.withColumn("rank", F.row_number().over(w).cast("int")).orderBy("rank")
+    ranked = running_total(totals.withColumn("_less", -F.col("total_kwh")), ["_less", "site_name"], F.lit(1))
+    return ranked.withColumn("rank", (F.col("before") + 1).cast("int")).drop("_less", "before").orderBy("rank")
 
 
 def daily_production(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _RUN_ID = uuid.uuid4().hex[:12]
 _COUNTER = itertools.count(1)
@@ -77,17 +76,3 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
-
-
-def join_side(df: DataFrame, name: str, max_rows: int = 10_000) -> DataFrame:
-    """``df`` prepared as the small side of a join against a large table.
-
-    At most ``max_rows + 1`` rows are collected once. Within the bound they are
-    re-created as a local table marked for broadcast, so the side is computed once and
-    its size is known before it is shipped. Beyond it, ``df`` is written to the work
-    folder and the join shuffles both sides.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
-        return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
-    return materialize(df, name)

@@ -22,13 +22,16 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-# The 22 weather measures, in file order.
-WEATHER_MEASURES = [
+# Columns of a weather file after its time parts, in file order.
+WEATHER_FILE_COLUMNS = [
     "temperature", "alpha", "aerosol_optical_depth", "asymmetry", "clearsky_dhi",
-    "clearsky_dni", "clearsky_ghi", "dew_point", "dhi", "dni", "ghi", "ozone",
-    "relative_humidity", "solar_zenith_angle", "ssa", "surface_albedo", "pressure",
-    "precipitable_water", "wind_direction", "wind_speed", "uv_280_400", "uv_295_385",
+    "clearsky_dni", "clearsky_ghi", "cloud_fill_flag", "cloud_type", "dew_point", "dhi",
+    "dni", "fill_flag", "ghi", "ozone", "relative_humidity", "solar_zenith_angle", "ssa",
+    "surface_albedo", "pressure", "precipitable_water", "wind_direction", "wind_speed",
+    "uv_280_400", "uv_295_385",
 ]
+WEATHER_CODES = ["cloud_fill_flag", "cloud_type", "fill_flag"]
+WEATHER_MEASURES = [c for c in WEATHER_FILE_COLUMNS if c not in WEATHER_CODES]
 
 READINGS_SCHEMA = StructType([
     StructField("site_name", StringType()),
@@ -42,16 +45,13 @@ READINGS_SCHEMA = StructType([
     StructField("loaded_at", TimestampNTZType()),
 ])
 
-_WEATHER_FIELDS = {
-    "source_path": StringType(), "obs_year": IntegerType(), "obs_month": IntegerType(),
-    "obs_day": IntegerType(), "obs_hour": IntegerType(), "obs_minute": IntegerType(),
-    "cloud_fill_flag": IntegerType(), "cloud_type": IntegerType(), "fill_flag": IntegerType(),
-}
+_FILE_FIELDS = [StructField(c, IntegerType() if c in WEATHER_CODES else DoubleType())
+                for c in WEATHER_FILE_COLUMNS]
 WEATHER_SCHEMA = StructType(
-    [StructField(n, _WEATHER_FIELDS[n]) for n in
-     ["source_path", "obs_year", "obs_month", "obs_day", "obs_hour", "obs_minute"]]
-    + [StructField(m, DoubleType()) for m in WEATHER_MEASURES]
-    + [StructField(n, IntegerType()) for n in ["cloud_fill_flag", "cloud_type", "fill_flag"]]
+    [StructField("source_path", StringType())]
+    + [StructField(c, IntegerType())
+       for c in ["obs_year", "obs_month", "obs_day", "obs_hour", "obs_minute"]]
+    + _FILE_FIELDS
 )
 
 SITES_SCHEMA = StructType([
@@ -93,15 +93,7 @@ _CSV_TIME_PARTS = ["Year", "Month", "Day", "Hour", "Minute"]
 def _weather_csv_scan(spark: SparkSession, pattern: str) -> DataFrame:
     """Every line of the weather CSV files with ``source_path`` and ``_parsed`` (whether
     all five time parts are integers; preamble and header lines are not)."""
-    # Columns in file order: time parts, seven measures, the two cloud codes, three
-    # measures, the fill flag, then the remaining measures.
-    flags = {"cloud_fill_flag", "cloud_type", "fill_flag"}
-    file_order = (WEATHER_MEASURES[:7] + ["cloud_fill_flag", "cloud_type"]
-                  + WEATHER_MEASURES[7:10] + ["fill_flag"] + WEATHER_MEASURES[10:])
-    csv_schema = StructType(
-        [StructField(p, IntegerType()) for p in _CSV_TIME_PARTS]
-        + [StructField(c, IntegerType() if c in flags else DoubleType()) for c in file_order]
-    )
+    csv_schema = StructType([StructField(p, IntegerType()) for p in _CSV_TIME_PARTS] + _FILE_FIELDS)
     raw = (
         spark.read.schema(csv_schema)
         .option("header", "false")

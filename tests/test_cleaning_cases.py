@@ -33,10 +33,10 @@ def tables(spark):
     ]
 
     def wx(site, hour, minute=0, day=1, month=1, ghi=100.0):
-        vals = {m: 1.0 for m in WEATHER_MEASURES}
-        vals["ghi"] = ghi
-        return (f"weather/{site}/{site}_2023.csv", 2023, month, day, hour, minute,
-                *[vals[m] for m in WEATHER_MEASURES], 0, 3, 0)
+        return {"source_path": f"weather/{site}/{site}_2023.csv", "obs_year": 2023, "obs_month": month,
+                "obs_day": day, "obs_hour": hour, "obs_minute": minute,
+                **{m: 1.0 for m in WEATHER_MEASURES}, "ghi": ghi,
+                "cloud_fill_flag": 0, "cloud_type": 3, "fill_flag": 0}
 
     weather = [wx("A", h) for h in range(8)] + [
         wx("A", 3),  # identical repeat
@@ -93,8 +93,10 @@ def test_unit_cutoff_is_strict(spark, tables):
     rows = [reading("A", "24/10/2023 0:00", "1000"), reading("A", "24/10/2023 1:00", "1000")]
 
     def wx(hour):
-        vals = [1.0] * len(WEATHER_MEASURES)
-        return ("weather/A/A_2023.csv", 2023, 10, 24, hour, 0, *vals, 0, 3, 0)
+        return {"source_path": "weather/A/A_2023.csv", "obs_year": 2023, "obs_month": 10,
+                "obs_day": 24, "obs_hour": hour, "obs_minute": 0,
+                **{m: 1.0 for m in WEATHER_MEASURES},
+                "cloud_fill_flag": 0, "cloud_type": 3, "fill_flag": 0}
 
     w = spark.createDataFrame([wx(0), wx(1)], WEATHER_SCHEMA)
     r = spark.createDataFrame(rows, READINGS_SCHEMA)

@@ -8,7 +8,6 @@ import datetime as dt
 import pandas as pd
 
 from heliocast.operators import features, forecasting
-from heliocast.session import join_side
 
 W0 = dt.date(2024, 1, 7)
 
@@ -78,12 +77,3 @@ def test_indicators_without_a_cap_give_each_value_and_null_its_column(spark):
     for i, v in enumerate(values):
         for c in (7, 8, None):
             assert table[(i, c)] == (1.0 if c == v else 0.0)
-
-
-def test_join_side_gives_the_same_join_within_and_beyond_its_bound(spark):
-    big = spark.createDataFrame([(i % 4, float(i)) for i in range(40)], "g int, v double")
-    small = spark.createDataFrame([(0, "a"), (1, "b"), (2, None)], "g int, label string")
-    want = sorted(tuple(r) for r in big.join(small, "g").collect())
-    for bound in (10, 1):
-        side = join_side(small, "test_side", max_rows=bound)
-        assert sorted(tuple(r) for r in big.join(side, "g").collect()) == want
