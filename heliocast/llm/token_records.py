@@ -17,7 +17,6 @@ they can lie in any store that Spark reaches.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import zlib
 from array import array
@@ -36,9 +35,10 @@ _PAYLOAD = struct.Struct("<qB")
 _CHECK = struct.Struct("<I")
 NO_ID = -(2**63)  # stands for a NULL document id
 
-# White space that may make tokens of several characters. Elsewhere, a token ends before each
-# space and each line feed.
-_SPACES = re.compile(r" \s|\s |\s\s\s|\s\s\Z|[^\S\n]\n|\n[^\S\n]")
+# White space that may join its neighbours to one token. In texts without any, a token ends
+# before each space and each line feed, and between a letter and a following comma or full stop.
+_JOINING = ("  ", " \n", "\n ", "\n\n\n",
+            *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"))
 
 
 def masked_crc(data: bytes) -> int:
@@ -97,19 +97,22 @@ class _Encoder:
         """Token ids of each text, equal to those of encoding it whole."""
         if len(self.pieces) > memory:
             self.pieces.clear()
-        out, split = [], []
-        for text in texts:
-            if _SPACES.search(text):
-                out.append(self._encode([text])[0])
+        known, out, split = self.pieces, [b""] * len(texts), []
+        for i, text in enumerate(texts):
+            if text.endswith("\n\n") or any(blank in text for blank in _JOINING):
+                out[i], = self._encode([text])
             else:
-                first, *rest = text.replace("\n", " \n").split(" ")
-                out.append(self._encode([first])[0] if first else b"")
-                split.append((len(out) - 1, rest))
-        known = self.pieces
-        fresh = list({p for _, rest in split for p in rest if p not in known})
-        known.update(zip(fresh, self._encode([p if p[:1] == "\n" else " " + p for p in fresh])))
-        for i, rest in split:
-            out[i] += b"".join(map(known.__getitem__, rest))
+                split.append((i, text.replace("\n", " \n").split(" ")))
+        fresh = set().union(*[parts[1:] for _, parts in split]).difference(known)
+        stopped = {p for p in fresh if p[-1:] in (",", ".") and p[-2:-1].isalpha()}
+        whole = list(({p[:-1] for p in stopped} | fresh | {",", "."}).difference(stopped, known))
+        known.update(zip(whole, self._encode([p if p[:1] == "\n" else " " + p for p in whole])))
+        marks = dict(zip(",.", self._encode([",", "."])))
+        for p in stopped:
+            known[p] = known[p[:-1]] + marks[p[-1]]
+        starts = self._encode([parts[0] for _, parts in split])
+        for (i, parts), start in zip(split, starts):
+            out[i] = start + b"".join(map(known.__getitem__, parts[1:]))
         return out
 
 
