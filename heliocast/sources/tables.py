@@ -125,7 +125,7 @@ def read_weather_csv(spark: SparkSession, pattern: str) -> DataFrame:
         F.col("Year").alias("obs_year"), F.col("Month").alias("obs_month"),
         F.col("Day").alias("obs_day"), F.col("Hour").alias("obs_hour"),
         F.col("Minute").alias("obs_minute"),
-        *WEATHER_MEASURES, "cloud_fill_flag", "cloud_type", "fill_flag",
+        *WEATHER_FILE_COLUMNS,
     )
 
 
