@@ -25,6 +25,7 @@ from heliocast.session import materialize
 
 HASHES = 128  # minwise hash functions per document
 BRANCHES = 2  # functions that a node picks
+PARITY = 8  # longs of a parity sketch
 BLOCK = 1_000_000  # shingles of a block of documents that one task compares with another
 _RANDOM = np.random.default_rng(3)
 _FLIP = _RANDOM.integers(0, 2**32, HASHES, dtype=np.uint32)
@@ -49,12 +50,22 @@ def minwise(hashes: np.ndarray) -> np.ndarray:
     return low
 
 
+def parity(hashes: np.ndarray) -> np.ndarray:
+    """A sketch with one bit for each of many bins: whether it holds an odd number of hashes.
+
+    What two sets share cancels out, so their sketches differ in no more bits than the
+    sets differ in members.
+    """
+    bins = np.bincount((hashes & np.uint64(64 * PARITY - 1)).astype(np.int64), minlength=64 * PARITY)
+    return np.packbits(bins & 1).view(np.int64)
+
+
 def _describe(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column(1)):
                 hashes, firsts = shingle_hashes(part, size)
-                counts, digests, lows, planes = [], [], [], []
+                counts, digests, lows, planes, odds = [], [], [], [], []
                 for a, b in zip(firsts[:-1], firsts[1:]):
                     found = np.unique(hashes[a:b])
                     counts.append(len(found))
@@ -64,6 +75,7 @@ def _describe(size: int):
                     # Two scrambled bits of each smallest value, packed into four longs.
                     bits = (low * np.uint32(0x9E3779B1)) >> np.uint32(30)
                     planes.append(np.packbits([bits & 1, bits >> 1]).view(np.int64))
+                    odds.append(parity(found))
                 n = len(counts)
                 yield pa.record_batch({
                     "id": batch.column(0).slice(part.first, n),
@@ -72,6 +84,7 @@ def _describe(size: int):
                     "low": pa.FixedSizeListArray.from_arrays(
                         pa.array(np.concatenate(lows)), HASHES).cast(pa.list_(pa.int32())),
                     **{f"p{i}": pa.array(np.stack(planes)[:, i]) for i in range(4)},
+                    **{f"odd{i}": pa.array(np.stack(odds)[:, i]) for i in range(PARITY)},
                 })
     return run
 
@@ -151,6 +164,13 @@ class _Join:
             F.col("a.label").alias("la"), F.col("b.label").alias("lb"),
             _estimate("a", "b").alias("estimate"))
 
+    def may_link(self) -> Column:
+        """Whether the parity sketches of ``a`` and ``b`` leave room for a link; true for each link."""
+        differ = sum(F.bit_count(F.col(f"a.odd{i}").bitwiseXOR(F.col(f"b.odd{i}")))
+                     for i in range(PARITY))
+        most = (1 - self.similarity) / (1 + self.similarity)  # share of both sizes
+        return differ <= (F.col("a.n_shingles") + F.col("b.n_shingles")) * most + 1e-6
+
     def read_sets(self, pairs: DataFrame) -> DataFrame:
         """Full shingle sets of all documents in ``pairs``; each text is read once at most."""
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -208,7 +228,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    planes = ", ".join(f"p{i} long" for i in range(4))
+    planes = ", ".join([f"p{i} long" for i in range(4)] + [f"odd{i} long" for i in range(PARITY)])
     found = materialize(rows.mapInArrow(
         _describe(shingle),
         f"id long, n_shingles long, digest binary, low array<int>, {planes}"), "sketches")
@@ -286,9 +306,10 @@ def _compare_all(join: _Join, nodes: DataFrame) -> None:
     """Compare all documents of different components within each node."""
     # Documents that share several nodes are compared in the first of them.
     nodes = nodes.withColumn("nodes", F.collect_set("node").over(Window.partitionBy("id")))
+    nodes = nodes.join(join.sets.select("id", *[f"odd{i}" for i in range(PARITY)]), "id")
     on = (F.col("a.node") == F.col("b.node")) & (F.col("a.id") < F.col("b.id"))
     first = F.col("a.node") == F.array_min(F.array_intersect("a.nodes", "b.nodes"))
-    pairs = materialize(join.near(nodes, nodes, on, first).distinct(), "near")
+    pairs = materialize(join.near(nodes, nodes, on, first & join.may_link()).distinct(), "near")
     # First the likeliest pair of any two components; then all pairs that are still apart.
     best = materialize(pairs.groupBy("la", "lb").agg(
         F.max_by(F.struct("a", "b"), "estimate").alias("p")).select("p.*"), "best")
