@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from heliocast.plans import etl, features, profile
+from heliocast.plans import alignment, etl, features, profile
 from heliocast.streaming import hourly_production as stream
 from heliocast.plans.inputs import raw
 
@@ -45,6 +45,9 @@ CASES = {
                                      features.TRAIN_VAL_TEST_SPLIT_BY_SITE_SQL),
     "holdout_last_weeks": (features.holdout_last_weeks, features.HOLDOUT_LAST_WEEKS_SQL),
     "hourly_panel": (features.hourly_panel, features.HOURLY_PANEL_SQL),
+    "align_series_spans": (alignment.align_series_spans, alignment.ALIGN_SERIES_SPANS_SQL),
+    "readings_weather_asof": (alignment.readings_weather_asof, alignment.READINGS_WEATHER_ASOF_SQL),
+    "production_outages": (alignment.production_outages, alignment.PRODUCTION_OUTAGES_SQL),
     "future_calendar_frame": (features.future_calendar_frame, features.FUTURE_CALENDAR_FRAME_SQL),
 }
 
