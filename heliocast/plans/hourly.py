@@ -296,7 +296,7 @@ _GRID_CACHE: dict[tuple[int, str], tuple[pd.DataFrame, pd.DataFrame]] = {}
 def _grid(spark: SparkSession, data_dir: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     """All trials fitted together: one set of rows with the longest input length, and
     one distributed aggregate per pass for every trial."""
-    key = (id(spark), data_dir)
+    key = (spark.sparkContext.applicationId, data_dir)
     if key not in _GRID_CACHE:
         rows = _quantile_training_rows(spark, data_dir, max(il for il, _, _ in GRID), three_way=True)
         fits = hourly.fit_quantile_models(

@@ -13,7 +13,7 @@ from heliocast.operators.cleaning import build_clean_table
 from heliocast.session import materialize
 from heliocast.sources.tables import read_table
 
-_CLEAN: dict[tuple[int, str], DataFrame] = {}
+_CLEAN: dict[tuple[str, str], DataFrame] = {}
 
 
 def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,7 +22,7 @@ def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean hourly table of ``data_dir``, materialised once per session."""
-    key = (id(spark), data_dir)
+    key = (spark.sparkContext.applicationId, data_dir)
     if key not in _CLEAN:
         df = build_clean_table(
             raw(spark, data_dir, "pv_readings"),

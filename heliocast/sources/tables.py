@@ -87,6 +87,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read CSV files with a header row as the table ``name``, with its declared types.
+
+    Columns are found by header name, without surrounding white space, in any order; all
+    files of ``path`` share one order. Empty cells and cells holding ``null`` are NULL, and so
+    are cells that don't fit a declared type. Quotes inside a quoted cell are doubled.
+    """
+    cells = spark.read.options(header="true", escape='"', nullValue="null").csv(path)
+    cells = cells.toDF(*[c.strip() for c in cells.columns])
+    return cells.select(*[F.nullif(F.col(f.name), F.lit("")).try_cast(f.dataType).alias(f.name)
+                          for f in SCHEMAS[name]])
+
+
 _CSV_TIME_PARTS = ["Year", "Month", "Day", "Hour", "Minute"]
 
 
