@@ -1,17 +1,27 @@
 """Licence notices in texts, recognised by the sentences they are made of.
 
-A text is cut into sentences, which are normalised and looked up among known licence sentences.
-The identifiers found, in order, are then matched against ordered licence rules.
+A text is normalised to lower-case words, in which known licence sentences are looked up wherever
+a sentence or a line begins. The identifiers found, in order, are then matched against ordered
+licence rules.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Known sentences in lower case, without punctuation; <v> stands for a version number.
+_FREE = "<name> is free software you can redistribute it and or modify it under the terms of the gnu "
+_LATER = (" as published by the free software foundation either <v> of the license or at your option any "
+          "later version")
+_ONLY = " <v> as published by the free software foundation"
+_CC = "licensed under a creative commons attribution "
+
+# Known sentences in lower case, without punctuation. <v> stands for a version number, with or
+# without the word "version", and <name> for a few words. More may follow on a known sentence.
 SENTENCES = {
-    "licensed under the apache license version <v>": "ApacheNotice",
+    "licensed under the apache license <v>": "ApacheNotice",
     "you may not use this file except in compliance with the license": "ApacheCompliance",
     "you may obtain a copy of the license at": "ApacheCopy",
     "released under the mit license": "MitName",
@@ -23,23 +33,42 @@ SENTENCES = {
     "the following conditions": "MitPermission",
     "the above copyright notice and this permission notice shall be included in all copies or substantial "
     "portions of the software": "MitNotice",
+    "the above copyright notice and this permission notice including the next paragraph shall be included in "
+    "all copies or substantial portions of the software": "MitNotice",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+    "hereby granted provided that the above copyright notice and this permission notice appear in all "
+    "copies": "IscPermission",
     "redistribution and use in source and binary forms with or without modification are permitted provided "
     "that the following conditions are met": "BsdPermission",
     "redistributions of source code must retain the above copyright notice this list of conditions and the "
     "following disclaimer": "BsdSource",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the "
     "following disclaimer in the documentation and or other materials provided with the distribution": "BsdBinary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+    "all advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement": "BsdAdvertising",
+    "neither the name of <name> nor the names of its contributors may be used to endorse or "
     "promote products derived from this software without specific prior written permission": "BsdEndorse",
-    "this work is licensed under the gnu general public license version <v>": "GplName",
-    "licensed under the gnu general public license version <v>": "GplName",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-    "public license as published by the free software foundation either version <v> of the license or at your "
-    "option any later version": "GplOrLater",
+    "licensed under the gnu general public license <v>": "GplName",
+    "licensed under the gnu lesser general public license <v>": "LgplName",
+    "licensed under the gnu affero general public license <v>": "AgplName",
+    _FREE + "general public license" + _LATER: "GplOrLater",
+    _FREE + "lesser general public license" + _LATER: "LgplOrLater",
+    _FREE + "library general public license" + _LATER: "LgplOrLater",
+    _FREE + "affero general public license" + _LATER: "AgplOrLater",
+    _FREE + "general public license" + _ONLY: "GplName",
+    _FREE + "lesser general public license" + _ONLY: "LgplName",
+    _FREE + "affero general public license" + _ONLY: "AgplName",
     "licensed under cc by <v>": "CcBy",
     "licensed under cc by sa <v>": "CcBySa",
     "licensed under cc by nc <v>": "CcByNc",
-    "this source code form is subject to the terms of the mozilla public license v <v>": "Mpl",
+    _CC + "<v> international license": "CcBy",
+    _CC + "sharealike <v> international license": "CcBySa",
+    _CC + "noncommercial <v> international license": "CcByNc",
+    "licensed under cc0 <v>": "Cc0",
+    "to the extent possible under law <name> waived all copyright and related or neighboring rights to": "Cc0Waiver",
+    "to the extent possible under law <name> dedicated all copyright and related and neighboring rights "
+    "to": "Cc0Waiver",
+    "this source code form is subject to the terms of the mozilla public license <v>": "Mpl",
 }
 # Sentence sequences and the licences that they mean. Earlier rules win; <v> as in the first sentence.
 RULES = [
@@ -47,34 +76,55 @@ RULES = [
     (["ApacheNotice"], "Apache-<v>"),
     (["MitPermission", "MitNotice"], "MIT"),
     (["MitName"], "MIT"),
+    (["IscPermission"], "ISC"),
+    (["BsdPermission", "BsdSource", "BsdBinary", "BsdAdvertising", "BsdEndorse"], "BSD-4-Clause"),
     (["BsdPermission", "BsdSource", "BsdBinary", "BsdEndorse"], "BSD-3-Clause"),
     (["BsdPermission", "BsdSource", "BsdBinary"], "BSD-2-Clause"),
+    (["AgplOrLater"], "AGPL-<v>-or-later"),
+    (["AgplName"], "AGPL-<v>"),
+    (["LgplOrLater"], "LGPL-<v>-or-later"),
+    (["LgplName"], "LGPL-<v>"),
     (["GplOrLater"], "GPL-<v>-or-later"),
     (["GplName"], "GPL-<v>"),
     (["CcByNc"], "CC-BY-NC-<v>"),
     (["CcBySa"], "CC-BY-SA-<v>"),
     (["CcBy"], "CC-BY-<v>"),
+    (["Cc0"], "CC0-<v>"),
+    (["Cc0Waiver"], "CC0-1.0"),
     (["Mpl"], "MPL-<v>"),
 ]
-_VERSION = r"\d+(?:\.\d+)*"
+_POINT = "\ue000"  # a full stop within a number
+_NUMBER = rf"[0-9]+(?:{_POINT}[0-9]+)*"
+
+
+def _pattern(sentence: str) -> str:
+    """A known sentence as a regular expression over normalised text."""
+    found = re.sub("^(?=licensed |released )", r"(?:this \\S+ is )?", sentence)
+    found = found.replace("and or ", "and (?:or )?").replace("<v>", f"(?:version |v ?)?{_NUMBER}")
+    return found.replace("<name>", r"(?:\S+ ){0,11}?\S+").replace(" ", r"\s")
+
+
+def normalised(text: Column) -> Column:
+    """Lower-case words parted by blanks, or by line breaks where a line or sentence may begin."""
+    low = F.regexp_replace(F.lower(text), r"(?<=[0-9])\.(?=[0-9])", _POINT)
+    ends = F.regexp_replace(low, r"[.;:!?)](?=\s)", "\n")
+    plain = F.regexp_replace(ends, rf"[^\p{{L}}\p{{N}}{_POINT}\n]+", " ")
+    return F.trim(F.regexp_replace(plain, r" ?\n[ \n]*", "\n"))
 
 
 def sentence_ids(text: Column) -> Column:
     """Known licence sentences of a text in order, each as ``Identifier@version``."""
-    # A known sentence may also start on a new line, after one without a full stop.
-    openings = "|".join(sorted({" ".join(s.split()[:2]) for s in SENTENCES}))
-    sentences = F.split(text, rf"(?<=[.;:!?])\s+|\s*\n(?=\W*(?i:{openings})\b)")
-    likely = F.filter(sentences, lambda s: s.rlike(
-        "(?i)licen[cs]|copyright|permission|permitted|redistribut|free software"))
-    known = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
+    known = sorted(((_pattern(s), name) for s, name in SENTENCES.items()), key=lambda k: -len(k[0]))
+    anywhere = rf"(?<![^\n])(?:{'|'.join(p for p, _ in known)})(?!\S)"
+    likely = text.rlike("(?i)licen[cs]|copyright|permission|permitted|redistribut|free software")
 
     def identify(sentence: Column) -> Column:
-        marked = F.regexp_replace(F.lower(sentence), rf"(?<![\w.])v?({_VERSION})(?!\w)", " <v> ")
-        plain = F.trim(F.regexp_replace(marked, r"[^\p{L}\p{N}<>]+", " "))
-        version = F.regexp_extract(sentence, rf"(?<![\w.])v?({_VERSION})(?!\w)", 1)
-        return F.concat(F.get(F.array(F.try_element_at(known, plain)), F.lit(0)), F.lit("@"), version)
+        name = F.coalesce(*[F.when(sentence.rlike(f"^(?:{p})$"), name) for p, name in known])
+        version = F.regexp_extract(sentence, rf"(?s)^.*\sv?({_NUMBER})(?!\S)", 1)
+        return F.concat(name, F.lit("@"), F.replace(version, F.lit(_POINT), F.lit(".")))
 
-    return F.filter(F.transform(likely, identify), lambda s: s.isNotNull())
+    found = F.regexp_extract_all(normalised(text), F.lit(anywhere), F.lit(0))
+    return F.when(likely, F.transform(found, identify))
 
 
 def match_rules(ids: Column) -> Column:

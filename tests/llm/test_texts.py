@@ -44,6 +44,95 @@ def test_licence_rules_need_their_sentences_in_order(spark):
                    5: ["CC-BY-NC-4.0"], 6: [], 7: [], 8: []}
 
 
+# Licence notices as their publishers word and wrap them; names and years are made up.
+NOTICES = {
+    "Apache-2.0": """
+/*
+ * Copyright 2020 Ann Example
+ *
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     http://www.apache.org/licenses/LICENSE-2.0
+ *
+ * Unless required by applicable law or agreed to in writing, software
+ * distributed under the License is distributed on an "AS IS" BASIS,
+ * WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+ */""",
+    "GPL-3-or-later": """
+    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.""",
+    "GPL-2-or-later": """
+# Example 7 is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version.""",
+    "LGPL-2.1-or-later": """
+    This library is free software; you can redistribute it and/or
+    modify it under the terms of the GNU Lesser General Public
+    License as published by the Free Software Foundation; either
+    version 2.1 of the License, or (at your option) any later version.""",
+    "AGPL-3-or-later": """
+    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU Affero General Public License as published
+    by the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.""",
+    "MPL-2.0": """
+/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */""",
+    "ISC": """Copyright (c) 2020, Ann Example
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "CC0-1.0": """To the extent possible under law, the person who associated CC0 with this work
+has waived all copyright and related or neighboring rights to this work.""",
+    "MIT": """MIT License
+
+Copyright (c) 2020 Ann Example
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.""",
+    "BSD-3-Clause": """
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain
+   the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.""",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+}
+
+
+def test_official_notices_are_recognised(spark):
+    rows = [*enumerate(NOTICES.values()), (100, "\n\n".join(NOTICES.values())), (101, "It is not released under the MIT License.")]
+    got = {r["doc_id"]: r["licences"] for r in licences.find_licences(docs(spark, rows)).collect()}
+    assert {name: got[i] for i, name in enumerate(NOTICES)} == {name: [name] for name in NOTICES}
+    assert sorted(got[100]) == sorted(NOTICES) and got[101] == []
+
+
 def test_fingerprints_follow_common_words(spark):
     rows = {1: "The quick brown fox of a red house ran", 2: "the QUICK brown fox, of a red house ran!", 3: None,
             600: "", 601: "the the of", 5000: "one " * 3000}
