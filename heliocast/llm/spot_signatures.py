@@ -1,9 +1,10 @@
 """Document fingerprints from spot signatures, in Spark expressions alone.
 
 Very common words stand all over ordinary prose and hardly anywhere in menus and lists. The chain
-of content words after each run of common words is a signature, and the set of a text's
-signatures is its fingerprint. Fingerprints are compared by Jaccard similarity, which can only be
-high for sets of similar length.
+of content words after each run of common words is a signature. So are some of all chains, chosen
+by their hash: they speak for texts with few common words, such as lists, code and other languages.
+The set of a text's signatures is its fingerprint. Fingerprints are compared by Jaccard similarity,
+which can only be high for sets of similar length.
 """
 
 from __future__ import annotations
@@ -24,14 +25,16 @@ ANCHORS = (
     "au aux ce dans de du elle en est et il la le les par pas pour que qui sur un une "
     "al con del el la las los no para por se su una y").split()
 CHAIN = 3  # content words in a signature
+CHOSEN = 4  # one in so many of all chains is a signature wherever it stands
 _BLOCK = 512  # neighbouring ids that share a window
 
 
 def signatures(text: Column, anchors: Sequence[str] = ANCHORS, chain: int = CHAIN) -> Column:
-    """The sorted set of hashed chains of ``chain`` content words (2 or 3) after common words.
+    """The sorted set of hashed chains of ``chain`` content words (2 or 3).
 
-    The start of a text counts as a common word, and a chain may end early with the text, so
-    every text with a content word has a signature. NULL and word-free texts have none.
+    Chains after common words count, and of all others those whose hash is a multiple of
+    ``CHOSEN``. The start of a text counts as a common word, and a chain may end early with the
+    text, so every text with a content word has a signature. NULL and word-free texts have none.
     """
     plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
     common = "|".join(sorted(set(anchors), key=lambda w: (-len(w), w)))
@@ -44,8 +47,18 @@ def signatures(text: Column, anchors: Sequence[str] = ANCHORS, chain: int = CHAI
             F.concat(part, *[F.coalesce(F.get(parts, i + k), F.lit("")) for k in range(1, chain)]),
             " ", chain + 1))))
 
+    def chosen(words: Column) -> Column:
+        """All chains of the text, thinned out by their hash."""
+        every = F.transform(words, lambda word, i: F.hash(F.concat_ws(
+            " ", word, *[F.get(words, i + k) for k in range(1, chain)])))
+        return F.filter(every, lambda h: h % CHOSEN == 0)
+
+    def both(parts: Column) -> Column:
+        words = F.array(F.split(F.trim(F.array_join(parts, "")), " "))
+        return F.concat(chains(parts), F.flatten(F.transform(words, chosen)))
+
     # One array in another, so that the text is split once and not for each of its parts.
-    found = F.flatten(F.transform(F.array(spots), chains))
+    found = F.flatten(F.transform(F.array(spots), both))
     found = F.array_remove(F.array_distinct(found), F.hash(F.lit("")))
     return F.coalesce(F.sort_array(found), F.array().cast("array<int>"))
 

@@ -148,6 +148,19 @@ def test_fingerprints_follow_common_words(spark):
     assert spot_signatures.fingerprint_edits(docs(spark, [])).count() == 0
 
 
+def test_fingerprints_cover_texts_without_common_words(spark):
+    rng = random.Random(5)
+    words = [f"слово{rng.randrange(500)}" for _ in range(300)]
+    other = words[:150] + [f"другое{rng.randrange(500)}" for _ in range(150)]
+    close = [*words[:150], "иначе", *words[151:]]
+    found = docs(spark, [(i, " ".join(w)) for i, w in enumerate([words, other, close])]).select(
+        "doc_id", spot_signatures.signatures(F.col("text")).alias("found"))
+    a, b = found.where("doc_id = 0").withColumnRenamed("found", "a"), found.where("doc_id > 0")
+    pairs = a.select("a").crossJoin(b).select("doc_id", spot_signatures.likeness(F.col("a"), F.col("found")))
+    got = dict(map(tuple, pairs.collect()))
+    assert 0.2 < got[1] < 0.5 and 0.9 < got[2] <= 1  # 1/3 and 0.98 by all chains of three words
+
+
 def test_similar_fingerprints_match_all_pairs(spark):
     rng = random.Random(1)
     sets = {i: sorted(rng.sample(range(60), rng.randrange(20, 50))) for i in range(60)}
