@@ -9,6 +9,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heliocast.operators.ranking import running_total
+from heliocast.session import materialize
+
+
+def in_parts(said: DataFrame, turns_per_part: int) -> DataFrame:
+    """Turns (conv, turn, speaker, text) with ``part``, none of more than ``turns_per_part`` rows.
+
+    Parts follow the turn numbers. Where numbers are missing or repeated, more turns than that
+    can fall in one part; it is cut by position, and later parts of the conversation move up.
+    """
+    said = said.withColumn("part", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)))
+    sizes = materialize(said.groupBy("conv", "part").agg(
+        F.floor((F.count(F.lit(1)) - 1) / turns_per_part).alias("more")), "parts")
+    crowded = sizes.where("more > 0").select(F.col("conv").alias("of")).distinct()
+    moves = sizes.join(crowded, F.col("conv").eqNullSafe(F.col("of")), "left_semi")
+    moves = materialize(running_total(moves, ["part"], "more", by=["conv"], name="up").select(
+        F.col("conv").alias("of"), F.col("part").alias("at"), "up"), "moves")
+    if moves.isEmpty():
+        return said
+    same = F.col("conv").eqNullSafe(F.col("of")) & (F.col("part") == F.col("at"))
+    placed = running_total(said.join(moves, same).drop("of", "at"), ["turn", "speaker", "text"],
+                           F.lit(1), by=["conv", "part"])
+    cut = F.col("part") + F.col("up") + F.floor(F.col("before") / turns_per_part)
+    return said.join(moves, same, "left_anti").unionByName(
+        placed.withColumn("part", cut).drop("up", "before"))
+
 
 def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn",
                         speaker_col: str = "role", text_col: str = "text",
@@ -18,8 +44,8 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     ``segments`` cuts ``text`` into pieces; those with ``train`` are what the chosen speaker
     says, with the mark that ends the turn. Turns of ``system`` stay system turns in every
     rendering and get none of their own. A long conversation comes in parts of
-    ``turns_per_part`` turn numbers, so that no task holds it whole; ``part`` counts from 0, and
-    the texts of all parts in order are the whole dialogue.
+    ``turns_per_part`` turn numbers and at most as many turns, so that no task holds it whole;
+    ``part`` counts from 0, and the texts of all parts in order are the whole dialogue.
 
     NULL texts are empty turns. Turns without a speaker are said by an unnamed user. Rows without
     a conversation form one, and rows without a turn number come first. Repeated rows are
@@ -28,8 +54,7 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     said = turns.select(
         F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"), F.col(speaker_col).alias("speaker"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).cast("int")
-    parts = said.groupBy("conv", part.alias("part")).agg(
+    parts = in_parts(said, turns_per_part).groupBy("conv", F.col("part").cast("int").alias("part")).agg(
         F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
     speakers = said.where(F.col("speaker") != system).select(
         F.col("conv").alias("of"), F.col("speaker").alias("assistant")).distinct()

@@ -188,6 +188,21 @@ def test_every_speaker_gets_a_view(spark):
     assert "<|im_start|>user name=ann\nHi" in views[1, "bob", 0]["text"]
 
 
+def test_crowded_conversations_come_in_parts(spark):
+    # Chat turns made up for this test: repeated and missing turn numbers, and no conversation.
+    turns = [(None, i % 3, "ann", f"a{i:02}") for i in range(25)] + [(1, None, "bob", f"b{i:02}") for i in range(9)]
+    turns += [(1, i, "bob", f"c{i:02}") for i in range(12)] + [(2, i, "ann", f"d{i:02}") for i in range(6)]
+    got = perspectives.rotate_perspectives(spark.createDataFrame(
+        turns, "conv_id long, turn int, role string, text string"), turns_per_part=4).orderBy("part").collect()
+    assert max(r["n_turns"] for r in got) <= 4
+    for conv in (None, 1, 2):
+        mine = [r for r in got if r["conv_id"] == conv]
+        assert [r["part"] for r in mine] == list(range(len(mine)))
+        said = [s["text"].removesuffix("<|im_end|>\n") for r in mine for s in r["segments"] if s["train"]]
+        order = sorted((-1 if t is None else t, text) for c, t, _, text in turns if c == conv)
+        assert said == [text for _, text in order]
+
+
 def test_targets_are_capped_and_reshared(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 10), (None, 500)], "source string, source_size long")
     got = {r["source"]: r["target"] for r in source_targets(sizes, (1, 2, 3), 3.0).collect()}
