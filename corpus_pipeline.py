@@ -12,11 +12,20 @@ from heliocast.llm.mixing import mix_sources
 from heliocast.llm.near_duplicates import near_duplicates
 from heliocast.llm.token_records import write_token_records
 from heliocast.llm.toxicity import learn_toxicity, toxicity_scores
-from heliocast.session import scratch_path
+from heliocast.session import materialize, scratch_path
 
 TOXIC = 0.7  # documents with this score or more are rejected
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Every document as ``row`` with a ``key`` of its own, as ids may be missing or repeated.
+
+    The keys are written out, so that they stay the same in every read.
+    """
+    return materialize(docs.select(
+        F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")), "numbered")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below the limit, learned from the ``labels`` table."""
     model = learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -25,9 +34,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: that with the smallest id."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near-duplicates: that with the smallest id, NULL last."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows, id_col="key", text_col="row.text").select("key", "component_id")
+    ids = rows.select("key", F.col("row.doc_id").alias("id"))
+    members = materialize(groups.join(ids, "key"), "members")
+    first = members.groupBy("component_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")).alias("first")).where("n > 1")
+    copies = members.join(first, "component_id").where("key <> first.key").select("key")
+    return rows.join(copies, "key", "left_anti").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +55,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    taken = mix_sources(docs).where("copies > 0").select(
-        "doc_id", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy"))
-    return docs.join(taken, "doc_id").select(*docs.columns)
+    rows = numbered(docs)
+    taken = mix_sources(rows.select("key", "row.*"), keep=["key"]).where("copies > 0").select(
+        "key", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy"))
+    return rows.join(taken, "key").select("row.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def pareto_order(draw: Column, inclusion: Column) -> Column:
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source", weights: Sequence[float] = (1, 2, 3),
-                most: float = 3.0, seed: int = 0, passes: int = 3) -> DataFrame:
+                most: float = 3.0, seed: int = 0, passes: int = 3,
+                keep: Sequence[str] = ()) -> DataFrame:
     """One row per document with ``copies``: how often the mix takes it.
 
     A source whose target is r times its size gives every document floor(r) times. The rest
@@ -58,11 +59,12 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Draws depend on ``seed`` and the id alone, so reruns agree. NULL texts have no words and
     are never sampled; NULL sources form a source. Repeated rows are separate documents.
+    The columns ``keep`` of ``docs`` are returned too, such as a key that tells rows apart.
     """
     sized = materialize(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
-        "sizes")
+        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        *keep), "sizes")
     targets = source_targets(
         sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     targets = materialize(targets.withColumn(
@@ -95,7 +97,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     copies = (F.floor(rate) + F.coalesce("extra", F.lit(0))).cast("int")
     return rows.join(sampled, "row", "left").select(
         F.col("id").alias(id_col), "size", "source_size", "target",
-        (copies * F.col("size")).cast("long").alias("taken"), copies.alias("copies"))
+        (copies * F.col("size")).cast("long").alias("taken"), copies.alias("copies"), *keep)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
