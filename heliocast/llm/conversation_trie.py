@@ -77,8 +77,8 @@ def _nodes(prefixes: DataFrame) -> DataFrame:
         "saved", (F.col("n_convs") - 1) * F.col("bytes")), "counted_nodes")
 
 
-def _add_up(table: pa.Table) -> pa.Table:
-    """Totals of each node and all below it, over the nodes and figures of one shard.
+def _add_up(table: pa.Table, block: int) -> pa.Table:
+    """Totals of each node and all below it in its block, over the nodes and figures of one shard.
 
     Every distinct digest gets a slot. Figures are scattered into flat arrays by slot and
     added to the parents' slots from the deepest level upwards.
@@ -91,7 +91,7 @@ def _add_up(table: pa.Table) -> pa.Table:
 
     slots = SlotTable(digests("a", "b"))
     depth = column("depth")[slots.rows]
-    parent = np.where(depth > 0, slots.find(digests("up_a", "up_b")[slots.rows]), -1)
+    parent = np.where(depth % block > 0, slots.find(digests("up_a", "up_b")[slots.rows]), -1)
     totals = np.zeros((len(depth), 2), np.int64)
     np.add.at(totals, slots.slots, np.stack((column("leaves"), column("saved")), axis=1))
     order = np.argsort(-depth, kind="stable")
@@ -131,7 +131,7 @@ def _subtree_totals(prefixes: DataFrame, nodes: DataFrame, block: int, shard_row
         .unionByName(nodes.select(shard, *keys, "leaves", "saved"))
         .unionByName(carried.select(shard, *keys, "leaves", "saved")))
     parts = figures.groupBy("shard").applyInArrow(
-        _add_up, "a long, b long, n_leaves long, saved_tokens long")
+        lambda table: _add_up(table, block), "a long, b long, n_leaves long, saved_tokens long")
     return parts.groupBy("a", "b").agg(
         F.sum("n_leaves").alias("n_leaves"), F.sum("saved_tokens").alias("saved_tokens"))
 
