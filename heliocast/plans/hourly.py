@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 import os
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -204,9 +205,12 @@ def drop_blocks(spark: SparkSession, data_dir: str, frac: float = 0.1, block: in
 
 # Quantile model.
 
-def _scaled_panel(spark: SparkSession, data_dir: str, three_way: bool = False) -> DataFrame:
+def _scaled_panel(spark: SparkSession, data_dir: str, three_way: bool = False,
+                  ranges: DataFrame | None = None) -> DataFrame:
     panel = hourly_panel(spark, data_dir)
-    ranges = site_ranges(spark, data_dir, three_way=three_way).withColumn(
+    if ranges is None:
+        ranges = site_ranges(spark, data_dir, three_way=three_way)
+    ranges = ranges.withColumn(
         "column_name", F.when(F.col("column_name") == TARGET, "target").otherwise(F.col("column_name")))
     return features.minmax_wide(panel, "site_name", ["target"] + PAST_COVARIATES, ranges)
 
@@ -244,27 +248,64 @@ def _quantile_training_rows(spark: SparkSession, data_dir: str, lags: int,
         role = F.when(F.col("ts") <= F.col("train_end"), "train").when(
             F.col("ts") <= F.col("val_end"), "val")
     else:
-        bounds = _train_end(spark, data_dir)
-        role = F.when(F.col("ts") <= F.col("train_end"), "train")
+        bounds = _train_end(spark, data_dir).join(_fit_end(spark, data_dir), "site_name")
+        role = F.when(F.col("ts") <= F.col("fit_end"), "train").when(
+            F.col("ts") <= F.col("train_end"), "val")
     rows = rows.join(bounds, "site_name").withColumn("role", role).where(
         F.col("role").isNotNull() & F.col("y").isNotNull() & _all_set("cov"))
     return materialize(rows.select("past", "cov", "y", "role"), "quantile_rows")
 
 
-def _fit_quantile(spark: SparkSession, data_dir: str, lags: int = LAGS, capacity: int = 0,
-                  reg: float = 0.01, passes: int = 15, three_way: bool = False):
-    rows = _quantile_training_rows(spark, data_dir, lags, three_way)
-    return hourly.fit_quantile_model(rows, lags, len(FUTURE_COVARIATES), QUANTILES, passes, reg,
-                                     capacity, seed=0)
+def _fit_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, the end of the first four fifths of its training rows."""
+    return _train_end(spark, data_dir, 0.64).withColumnRenamed("train_end", "fit_end")
 
 
-def _quantile_forecasts(spark: SparkSession, data_dir: str, model: hourly.QuantileModel,
-                        origins: DataFrame, horizon: int = 12) -> DataFrame:
+@dataclass
+class FittedQuantiles:
+    """The pooled quantile model with the tables it needs to forecast again."""
+
+    model: hourly.QuantileModel
+    ranges: DataFrame  # of each site's columns, which the inputs are scaled with
+    margins: DataFrame  # of each site's bands, per step ahead
+
+
+def _fit_quantile(spark: SparkSession, data_dir: str, horizon: int = 12) -> FittedQuantiles:
+    """The pooled quantile model, with bands calibrated for each site and step ahead.
+
+    A first fit leaves out the last fifth of every site's training hours. Its forecasts from
+    each of those hours show how far errors reach at each step; the model itself then goes on
+    to fit all training hours.
+    """
+    rows = _quantile_training_rows(spark, data_dir, LAGS)
+    n_cov = len(FUTURE_COVARIATES)
+    first, _ = hourly.fit_quantile_model(rows, LAGS, n_cov, QUANTILES)
+
+    ends = _train_end(spark, data_dir).join(_fit_end(spark, data_dir), "site_name")
     panel = _scaled_panel(spark, data_dir)
-    rows = _quantile_rows(panel, model.lags, horizon).join(origins, ["site_name", "ts"]).where(
+    last_step = F.col("ts") + F.make_dt_interval(hours=F.lit(horizon - 1))
+    later = _quantile_rows(panel, LAGS, horizon).join(ends, "site_name").where(
+        (F.col("ts") > F.col("fit_end")) & (last_step <= F.col("train_end"))
+        & _all_set("past") & _all_set("fcov")).withColumnRenamed("ts", "origin")
+    tried = hourly.recursive_quantile_forecasts(later, first, horizon).withColumn(
+        "ts", F.col("origin") + _step_hours())
+    actual = panel.select("site_name", "ts", F.col("target").alias("actual"))
+    margins = materialize(hourly.band_margins(tried.join(actual, ["site_name", "ts"])), "band_margins")
+
+    model, _ = hourly.fit_quantile_model(
+        rows.withColumn("role", F.lit("train")), LAGS, n_cov, QUANTILES, passes=4, start=first)
+    return FittedQuantiles(model, site_ranges(spark, data_dir), margins)
+
+
+def _quantile_forecasts(spark: SparkSession, data_dir: str, fitted: FittedQuantiles,
+                        origins: DataFrame, horizon: int = 12) -> DataFrame:
+    """Forecasts from each of ``origins``, in original units."""
+    panel = _scaled_panel(spark, data_dir, ranges=fitted.ranges)
+    rows = _quantile_rows(panel, fitted.model.lags, horizon).join(origins, ["site_name", "ts"]).where(
         _all_set("past") & _all_set("fcov")).withColumnRenamed("ts", "origin")
-    fc = hourly.recursive_quantile_forecasts(rows, model, horizon)
-    rng = site_ranges(spark, data_dir).where(F.col("column_name") == TARGET).select("site_name", "lo", "hi")
+    fc = hourly.widen_bands(
+        hourly.recursive_quantile_forecasts(rows, fitted.model, horizon), fitted.margins)
+    rng = fitted.ranges.where(F.col("column_name") == TARGET).select("site_name", "lo", "hi")
     fc = fc.join(rng, "site_name", "left")
     back = [features.invert_minmax(F.col(c), F.col("lo"), F.col("hi")).alias(o)
             for c, o in [("q_lo", "q10"), ("q_mid", "q50"), ("q_hi", "q90")]]
@@ -283,9 +324,10 @@ def _every_12th_test_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def global_quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """One linear quantile model (0.1, 0.5, 0.9) for all sites on 24 scaled past outputs and
     the scaled future weather; 12-hour forecasts from every 12th test hour per site,
-    feeding back the median, returned in original units."""
-    model, _ = _fit_quantile(spark, data_dir)
-    return _quantile_forecasts(spark, data_dir, model, _every_12th_test_hour(spark, data_dir))
+    feeding back the median, returned in original units. Bands widen with the step so that
+    about 80% of actual values lie within them."""
+    fitted = _fit_quantile(spark, data_dir)
+    return _quantile_forecasts(spark, data_dir, fitted, _every_12th_test_hour(spark, data_dir))
 
 
 GRID = [(il, cap, reg) for il in (12, 24) for cap in (25, 50) for reg in (0.1, 0.01)]
@@ -361,19 +403,23 @@ def early_stopping_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Saved models.
 
-def _save_quantile(spark: SparkSession, model: hourly.QuantileModel, path: str) -> None:
+def _save_quantile(spark: SparkSession, fitted: FittedQuantiles, path: str) -> None:
+    """Write the model with the ranges and margins of each site."""
+    model = fitted.model
     meta = {"quantiles": model.quantiles, "lags": model.lags, "n_cov": model.n_cov,
             "capacity": model.capacity, "seed": model.seed}
     rows = [(i, json.dumps(meta), [float(v) for v in model.beta[i]]) for i in range(len(model.quantiles))]
-    write_table(spark.createDataFrame(rows, "level int, meta string, beta array<double>"), path)
+    write_table(spark.createDataFrame(rows, "level int, meta string, beta array<double>"),
+                os.path.join(path, "model"))
+    write_table(fitted.ranges, os.path.join(path, "ranges"))
+    write_table(fitted.margins, os.path.join(path, "margins"))
 
 
-def _load_quantile(spark: SparkSession, path: str) -> hourly.QuantileModel:
-    rows = sorted(spark.read.parquet(path).collect(), key=lambda r: r["level"])
-    meta = json.loads(rows[0]["meta"])
-    beta = np.array([r["beta"] for r in rows])
-    return hourly.QuantileModel(meta["quantiles"], beta, meta["lags"], meta["n_cov"],
-                                meta["capacity"], meta["seed"])
+def _load_quantile(spark: SparkSession, path: str) -> FittedQuantiles:
+    rows = sorted(spark.read.parquet(os.path.join(path, "model")).collect(), key=lambda r: r["level"])
+    model = hourly.QuantileModel(**json.loads(rows[0]["meta"]), beta=np.array([r["beta"] for r in rows]))
+    ranges, margins = (spark.read.parquet(os.path.join(path, name)) for name in ("ranges", "margins"))
+    return FittedQuantiles(model, ranges, margins)
 
 
 def _save_block(spark: SparkSession, model: hourly.BlockModel, path: str) -> None:
@@ -384,8 +430,8 @@ def _load_block(spark: SparkSession, path: str, lags: int) -> hourly.BlockModel:
     return hourly.BlockModel.from_pandas(spark.read.parquet(path).toPandas(), lags, FUTURE_COVARIATES)
 
 
-def _quantile_scores(spark: SparkSession, data_dir: str, model: hourly.QuantileModel) -> DataFrame:
-    fc = _quantile_forecasts(spark, data_dir, model, _every_12th_test_hour(spark, data_dir))
+def _quantile_scores(spark: SparkSession, data_dir: str, fitted: FittedQuantiles) -> DataFrame:
+    fc = _quantile_forecasts(spark, data_dir, fitted, _every_12th_test_hour(spark, data_dir))
     paired = _with_actual(spark, data_dir, fc).where(F.col("actual").isNotNull()).withColumnRenamed(
         "q50", "prediction")
     return evaluation.macro_scores(paired, "site_name")
@@ -393,14 +439,11 @@ def _quantile_scores(spark: SparkSession, data_dir: str, model: hourly.QuantileM
 
 def hourly_model_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the quantile model on every site's first 80% (scaled per site), save model
-    and ranges, reload the model, and score rolling 12-hour median forecasts from the
+    and ranges, reload both, and score rolling 12-hour median forecasts from the
     80% point in original units, averaged over sites."""
-    model, _ = _fit_quantile(spark, data_dir)
     path = scratch_path(spark, "quantile_model")
-    _save_quantile(spark, model, path)
-    write_table(site_ranges(spark, data_dir), scratch_path(spark, "quantile_model_ranges"))
-    reloaded = _load_quantile(spark, path)
-    return _quantile_scores(spark, data_dir, reloaded).select(
+    _save_quantile(spark, _fit_quantile(spark, data_dir), path)
+    return _quantile_scores(spark, data_dir, _load_quantile(spark, path)).select(
         "metric", "score", F.col("sites").cast("bigint"))
 
 
@@ -408,7 +451,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the block and quantile models, reload them, and score each on every site's
     held-out hours, averaged over sites without weighting."""
     qpath, bpath = scratch_path(spark, "saved_quantile_model"), scratch_path(spark, "saved_block_model")
-    _save_quantile(spark, _fit_quantile(spark, data_dir)[0], qpath)
+    _save_quantile(spark, _fit_quantile(spark, data_dir), qpath)
     _save_block(spark, fit_block(spark, data_dir, BLOCK), bpath)
     q = _quantile_scores(spark, data_dir, _load_quantile(spark, qpath)).withColumn(
         "model", F.lit("quantile_ar"))
@@ -423,7 +466,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_stability(spark: SparkSession, data_dir: str, seeds: int = 5, start: float = 0.6) -> DataFrame:
     """Spread over seeds of the scores of one seeded draw per forecast point from the
     quantile model's distribution, at rolling origins from ``start`` of each panel."""
-    model, _ = _fit_quantile(spark, data_dir)
+    fitted = _fit_quantile(spark, data_dir)
     panel = hourly_panel(spark, data_dir)
     w = Window.partitionBy("site_name").orderBy("ts")
     pos = panel.select("site_name", "ts", (F.row_number().over(w) - 1).alias("pos"),
@@ -431,7 +474,7 @@ def score_stability(spark: SparkSession, data_dir: str, seeds: int = 5, start: f
     first = F.floor(F.lit(start) * F.col("n"))
     origins = pos.where((F.col("pos") >= first) & ((F.col("pos") - first) % 12 == 0)
                         & (F.col("pos") + 11 <= F.col("n") - 1)).select("site_name", "ts")
-    fc = _with_actual(spark, data_dir, _quantile_forecasts(spark, data_dir, model, origins, 12)).where(
+    fc = _with_actual(spark, data_dir, _quantile_forecasts(spark, data_dir, fitted, origins, 12)).where(
         F.col("actual").isNotNull())
     draws = fc.withColumn("seed", F.explode(F.sequence(F.lit(0), F.lit(seeds - 1))))
     u = hash_uniform(7, F.col("seed"), F.col("site_name"), F.col("origin"), F.col("step"))
