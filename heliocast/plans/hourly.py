@@ -3,7 +3,6 @@ origins, backtests, saved-model scoring, tuning and robustness checks."""
 
 from __future__ import annotations
 
-import json
 import os
 from dataclasses import dataclass
 
@@ -405,19 +404,13 @@ def early_stopping_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _save_quantile(spark: SparkSession, fitted: FittedQuantiles, path: str) -> None:
     """Write the model with the ranges and margins of each site."""
-    model = fitted.model
-    meta = {"quantiles": model.quantiles, "lags": model.lags, "n_cov": model.n_cov,
-            "capacity": model.capacity, "seed": model.seed}
-    rows = [(i, json.dumps(meta), [float(v) for v in model.beta[i]]) for i in range(len(model.quantiles))]
-    write_table(spark.createDataFrame(rows, "level int, meta string, beta array<double>"),
-                os.path.join(path, "model"))
+    hourly.save_quantile_model(spark, fitted.model, os.path.join(path, "model"))
     write_table(fitted.ranges, os.path.join(path, "ranges"))
     write_table(fitted.margins, os.path.join(path, "margins"))
 
 
 def _load_quantile(spark: SparkSession, path: str) -> FittedQuantiles:
-    rows = sorted(spark.read.parquet(os.path.join(path, "model")).collect(), key=lambda r: r["level"])
-    model = hourly.QuantileModel(**json.loads(rows[0]["meta"]), beta=np.array([r["beta"] for r in rows]))
+    model = hourly.load_quantile_model(spark, os.path.join(path, "model"))
     ranges, margins = (spark.read.parquet(os.path.join(path, name)) for name in ("ranges", "margins"))
     return FittedQuantiles(model, ranges, margins)
 

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from heliocast.operators.forecasting import arima_auto
+from heliocast.operators.forecasting import fit_arima
 from heliocast.operators.quantiles import exact_quantiles
 from heliocast.operators.ranking import running_total
 from heliocast.plans.hourly import ridge_from_moments
@@ -39,7 +39,9 @@ def test_arima_order_ignores_units():
         y = np.zeros(200)
         for t in range(1, 200):
             y[t] = 0.7 * y[t - 1] + rng.normal()
-        assert arima_auto(y, 5)[0] == arima_auto(y * 1e6, 5)[0]
+        here, there = fit_arima(y, 5), fit_arima(y * 1e6, 5)
+        assert (here.d, len(here.ar), len(here.ma)) == (there.d, len(there.ar), len(there.ma))
+        assert np.allclose(here.forecast * 1e6, there.forecast) and np.isclose(here.sigma * 1e6, there.sigma)
 
 
 def test_joint_ridge_ignores_units():

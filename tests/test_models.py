@@ -126,7 +126,8 @@ def test_psi_weights_of_ar1_are_powers():
 def test_arima_differences_a_trend():
     rng = np.random.default_rng(6)
     y = np.arange(300, dtype=float) * 2.0 + rng.normal(scale=0.5, size=300)
-    (p, d, q), f = forecasting.arima_auto(y, 4)
+    model = forecasting.fit_arima(y, 4)
+    d, f = model.d, model.forecast
     assert d >= 1
     assert f == pytest.approx(y[-1] + 2.0 * np.arange(1, 5), abs=3.0)
 
