@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from heliocast.llm.mixing import mix_sources
 from heliocast.llm.near_duplicates import near_duplicates
 from heliocast.llm.token_records import write_token_records
 from heliocast.llm.toxicity import learn_toxicity, toxicity_scores
-from heliocast.session import materialize, scratch_path
+from heliocast.session import materialize, scratch_path, settle
 
 TOXIC = 0.7  # documents with this score or more are rejected
 
@@ -20,10 +21,18 @@ TOXIC = 0.7  # documents with this score or more are rejected
 def numbered(docs: DataFrame) -> DataFrame:
     """Every document as ``row`` with a ``key`` of its own, as ids may be missing or repeated.
 
-    The keys are written out, so that they stay the same in every read.
+    The key is the place of the row in the files that ``docs`` reads, so it is the same in every
+    read. Only documents that don't come straight from files are written out first.
     """
-    return materialize(docs.select(
-        F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")), "numbered")
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    try:
+        placed = docs.select(F.struct("*").alias("row"), place.alias("place"))
+    except AnalysisException:
+        return numbered(materialize(docs, "documents"))
+    paths = sorted(r[0] for r in placed.select("place.file_path").distinct().collect())
+    files = docs.sparkSession.createDataFrame(list(enumerate(paths)), "number long, file_path string")
+    return placed.join(F.broadcast(files), F.col("place.file_path") == F.col("file_path")).select(
+        "row", (F.shiftleft("number", 40) + F.col("place.row_index")).alias("key"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,14 +45,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: that with the smallest id, NULL last."""
     rows = numbered(docs)
-    groups = near_duplicates(rows, id_col="key", text_col="row.text").select("key", "component_id")
-    ids = rows.select("key", F.col("row.doc_id").alias("id"))
-    members = materialize(groups.join(ids, "key"), "members")
-    first = members.groupBy("component_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")).alias("first")).where("n > 1")
-    copies = members.join(first, "component_id").where("key <> first.key").select("key")
-    return rows.join(copies, "key", "left_anti").select("row.*")
+
+    def copies() -> DataFrame:
+        groups = near_duplicates(rows, id_col="key", text_col="row.text").select("key", "component_id")
+        ids = rows.select("key", F.col("row.doc_id").alias("id"))
+        members = materialize(groups.join(ids, "key"), "members")
+        first = members.groupBy("component_id").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")).alias("first")).where("n > 1")
+        return members.join(first, "component_id").where("key <> first.key").select("key")
+
+    return rows.join(settle(spark, copies, "copies"), "key", "left_anti").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +68,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
     rows = numbered(docs)
-    taken = mix_sources(rows.select("key", "row.*"), keep=["key"]).where("copies > 0").select(
-        "key", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy"))
+    plain = rows.select("key", *[F.col(f"row.{c}").alias(c) for c in ("doc_id", "text", "source")])
+    taken = settle(spark, lambda: mix_sources(plain, keep=["key"]).where("copies > 0").select(
+        "key", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy")), "taken")
     return rows.join(taken, "key").select("row.*")
 
 

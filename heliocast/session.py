@@ -6,11 +6,13 @@ import itertools
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 _RUN_ID = uuid.uuid4().hex[:12]
 _COUNTER = itertools.count(1)
+_PASSING: list[list[str]] = []
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -74,5 +76,25 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    if _PASSING:
+        _PASSING[-1].append(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def settle(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Materialise the table that ``build`` returns, then remove those it materialised on the way.
+
+    Long jobs thus leave only their results in the work folder.
+    """
+    _PASSING.append([])
+    try:
+        path = scratch_path(spark, name)
+        build().write.parquet(path)
+    finally:
+        for passing in _PASSING.pop():
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(passing)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    if _PASSING:
+        _PASSING[-1].append(path)
+    return spark.read.parquet(path)
