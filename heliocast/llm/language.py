@@ -145,12 +145,12 @@ class LanguageModel(NamedTuple):
 
 
 def learn_languages(labelled: DataFrame, model_file: str, per_language: int = 400,
-                    characters: int = 20_000, id_col: str = "doc_id", text_col: str = "text",
+                    id_col: str = "doc_id", text_col: str = "text",
                     lang_col: str = "lang") -> LanguageModel:
     """Fit one unigram model per language on a bounded sample.
 
-    About ``per_language`` texts of each language are drawn by a hash of their id, and the
-    first ``characters`` of each are read. Rows without text or language are left out.
+    About ``per_language`` texts of each language are drawn by a hash of their id, and read
+    whole, one after the other. Rows without text or language are left out.
     """
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
@@ -163,7 +163,7 @@ def learn_languages(labelled: DataFrame, model_file: str, per_language: int = 40
         limit = F.create_map(*[F.lit(x) for lang in languages for x in (
             lang, int(2**30 * min(1.0, per_language / sizes[lang])))])
         sample = rows.where(F.col("draw") < limit[F.col("lang")])
-        for lang, text in sample.select("lang", F.substring("text", 1, characters)).toLocalIterator():
+        for lang, text in sample.select("lang", "text").toLocalIterator():
             counts[lang].update(words(text.encode()))
     chances = [fit_pieces(pieces, counts[lang]) for lang in languages]
     return LanguageModel(languages, pieces, np.array(chances).T.reshape(pieces.size, -1))

@@ -288,13 +288,13 @@ def _scale(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return max(float(slope), 0.0), float(shift)
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 3000, characters: int = 20_000,
+def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 3000,
                    id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
                    ) -> ToxicityModel:
-    """Train on at most ``most`` labelled texts, drawn by a hash of their id.
+    """Train on at most ``most`` labelled texts, drawn by a hash of their id and read whole.
 
-    Up to half of them are toxic, and the first ``characters`` of each are read. Rows of
-    ``labels`` with a NULL id or label are left out.
+    Up to half of them are toxic. Rows of ``labels`` with a NULL id or label are left out. Texts
+    that repeat an id count one by one.
     """
     drawn = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).distinct()
@@ -302,8 +302,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 3000, charact
     for label in (0, 1):
         some = drawn.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(most // 2)
         chosen = some if chosen is None else chosen.unionByName(some)
-    rows = docs.select(F.col(id_col).alias("id"), F.substring(text_col, 1, characters).alias("text")).join(
-        F.broadcast(chosen), "id").collect()  # at most ``most`` rows on either side
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
+        F.broadcast(chosen), "id").orderBy(F.xxhash64("id"), F.xxhash64("text")).limit(most).collect()
     rows.sort(key=lambda r: (r["id"], r["text"] or ""))
     return train([words((r["text"] or "").encode()) for r in rows],
                  np.array([r["label"] for r in rows], np.float32).reshape(-1))
