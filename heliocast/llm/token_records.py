@@ -82,6 +82,7 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 2**16 else 4
         self.pieces: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     @classmethod
     def at(cls, path: str) -> "_Encoder":
@@ -93,10 +94,29 @@ class _Encoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("H" if self.width == 2 else "I", e.ids).tobytes() for e in found]
 
-    def encode(self, texts: list[str], memory: int = 700_000) -> list[bytes]:
-        """Token ids of each text, equal to those of encoding it whole."""
+    def _encode_pieces(self, pieces: list[str], together: int = 2000) -> list[bytes]:
+        """Token ids of pieces without inner white space, many to a text, with line feeds between.
+
+        A line feed between such pieces is always a token of its own, which tells them apart.
+        """
+        kind = "<u2" if self.width == 2 else "<u4"
+        feed = np.frombuffer(self._encode(["\n"])[0], kind)[0]
+        texts = ["\n".join(pieces[i:i + together]) for i in range(0, len(pieces), together)]
+        out = []
+        for raw in self._encode(texts):
+            cuts = np.flatnonzero(np.frombuffer(raw, kind) == feed) * self.width
+            begins = [0, *(cuts + self.width).tolist()]
+            out += [raw[a:b] for a, b in zip(begins, [*cuts.tolist(), len(raw)])]
+        return out
+
+    def encode(self, texts: list[str], memory: int = 350_000) -> list[bytes]:
+        """Token ids of each text, equal to those of encoding it whole.
+
+        Pieces are kept in two halves. When the newer one is full it becomes the older one, so
+        only pieces that were not met for a while are forgotten.
+        """
         if len(self.pieces) > memory:
-            self.pieces.clear()
+            self.older, self.pieces = self.pieces, {}
         known, out, split = self.pieces, [b""] * len(texts), []
         for i, text in enumerate(texts):
             if text.endswith("\n\n") or any(blank in text for blank in _JOINING):
@@ -104,9 +124,16 @@ class _Encoder:
             else:
                 split.append((i, text.replace("\n", " \n").split(" ")))
         fresh = set().union(*[parts[1:] for _, parts in split]).difference(known)
+        again = fresh & self.older.keys()
+        known.update(zip(again, map(self.older.__getitem__, again)))
+        fresh -= again
         stopped = {p for p in fresh if p[-1:] in (",", ".") and p[-2:-1].isalpha()}
         whole = list(({p[:-1] for p in stopped} | fresh | {",", "."}).difference(stopped, known))
-        known.update(zip(whole, self._encode([p if p[:1] == "\n" else " " + p for p in whole])))
+        inner = [p for p in whole if p[:1] != "\n"]
+        known.update(zip(inner, self._encode_pieces([" " + p for p in inner])))
+        first = [p for p in whole if len(p) > 1 and p[0] == "\n"]  # on a line
+        known["\n"], = self._encode(["\n"])
+        known.update((p, known["\n"] + ids) for p, ids in zip(first, self._encode_pieces([p[1:] for p in first])))
         marks = dict(zip(",.", self._encode([",", "."])))
         for p in stopped:
             known[p] = known[p[:-1]] + marks[p[-1]]
@@ -148,7 +175,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def write_token_records(docs: DataFrame, out_dir: str, tokenizer: str, end_id: int = 2,
                         id_col: str = "doc_id", text_col: str = "text",
-                        docs_per_file: int = 20_000) -> DataFrame:
+                        file_bytes: int = 2**29) -> DataFrame:
     """Write the token ids of all texts to ``out_dir`` and return the index read back from it.
 
     Files in ``out_dir/records`` follow each other by name in ascending id order, NULL ids
@@ -156,11 +183,14 @@ def write_token_records(docs: DataFrame, out_dir: str, tokenizer: str, end_id: i
     shuffled reads; ``start`` counts the token ids of all records before it. A NULL text is
     written as an empty one: the end id alone. Repeated rows are written as often as they
     come. Both folders must not exist yet. ``tokenizer`` is a file of the tokenizers library
-    that every executor can open.
+    that every executor can open. Files hold as many records as stay within ``file_bytes`` even
+    if all were as long as the longest, since each is read back as one value.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     order = ["id", F.xxhash64("text")]
+    longest = rows.agg(F.max(F.octet_length("text"))).first()[0] or 0
+    docs_per_file = max(1, file_bytes // (4 * longest + 40))  # a token covers a byte at least
     (rows.repartitionByRange(*order).sortWithinPartitions(*order)
      .mapInArrow(_write(tokenizer, end_id), "record binary")
      .select(F.col("record").cast("string"))

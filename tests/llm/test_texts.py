@@ -235,7 +235,7 @@ def test_token_records_round_trip(spark):
     rows = list(enumerate([None, "", "word " * 5000, *odd]))
     rng.shuffle(rows)
     out = scratch_path(spark, "records_test")
-    got = write_token_records(docs(spark, rows), out, path, docs_per_file=40).orderBy("start").collect()
+    got = write_token_records(docs(spark, rows), out, path, file_bytes=50_000).orderBy("start").collect()
     tokenizer, start = Tokenizer.from_file(path), 0
     files = {r["path"]: bytes(r["content"]) for r in spark.read.format("binaryFile").load(f"{out}/records").collect()}
     for r, (i, text) in zip(got, sorted(rows, key=lambda x: x[0]), strict=True):
