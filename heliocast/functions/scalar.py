@@ -63,8 +63,8 @@ def timestamp_from_parts(year, month, day, hour, minute) -> Column:
 
 
 def folder_of_path(c) -> Column:
-    """The path segment between the first and second ``/``, exactly as written."""
-    return F.element_at(F.split(_col(c), "/"), 2)
+    """The path segment between the first and second ``/``, exactly as written, or NULL."""
+    return F.get(F.split(_col(c), "/"), 1)
 
 
 def nan_to_null(c) -> Column:

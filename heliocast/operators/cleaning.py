@@ -146,17 +146,20 @@ INGEST_COLUMNS = ["site_name", "ts", *WEATHER_FILE_COLUMNS]
 def ingest_weather(weather: DataFrame) -> DataFrame:
     """All weather lines as one typed table keyed by site and observation time.
 
-    Impossible dates are left out; identical lines count once; every minute is kept.
+    Impossible dates and lines without a site are left out; identical lines count once; every
+    minute is kept.
     """
-    lines = weather_lines(weather).where(F.col("ts").isNotNull())
+    lines = weather_lines(weather).dropna(subset=["site_name", "ts"])
     return lines.select(*INGEST_COLUMNS).distinct()
 
 
 def impossible_dates(weather: DataFrame) -> DataFrame:
-    """Per site, the number of weather lines whose time parts form no valid time."""
+    """Per site, the number of weather lines whose time parts form no valid time.
+
+    Lines whose path names no site are counted under NULL."""
     return (
         weather_lines(weather)
-        .where(F.col("ts").isNull())
+        .where(F.col("ts").isNull() | F.col("site_name").isNull())
         .groupBy("site_name")
         .agg(F.count(F.lit(1)).alias("lines"))
     )

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliocast.operators import alignment, cleaning
+from heliocast.operators import alignment, cleaning, nearest
 from heliocast.plans.etl import CLEAN_HOURLY_TABLE_SQL, KEPT_HOURS_SQL, PARSED_READINGS_SQL, WEATHER_INGEST_SQL
 from heliocast.plans.inputs import clean_table, raw
+from heliocast.session import materialize
 from heliocast.sources.tables import WEATHER_MEASURES
 
 # Weather columns that forecasters of output read.
@@ -76,6 +77,32 @@ def production_outages(spark: SparkSession, data_dir: str) -> DataFrame:
                                ["sunlit_hours", "unread_hours", "missed_ghi"])
 
 
+def nearest_site_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production hours without complete weather of their own, with that of the nearest site.
+
+    An hour for which no other site has complete weather stays, with NULLs. A site that the
+    register doesn't place neither lends nor borrows."""
+    values = [*WEATHER_MEASURES, "cloud_type"]
+    complete = cleaning.weather_hours(raw(spark, data_dir, "weather_obs")).dropna(subset=WEATHER_MEASURES)
+    order = F.struct(*WEATHER_MEASURES, F.col("cloud_type").isNull(), "cloud_type")
+    weather = materialize(complete.groupBy("site_name", "ts").agg(
+        F.min_by(F.struct(*values), order).alias("weather")), "complete_weather")
+    hours = cleaning.parse_readings(raw(spark, data_dir, "pv_readings")).where(F.minute("ts") == 0).select(
+        F.col("site").alias("site_name"), "ts").distinct()
+    lacking = materialize(hours.join(weather, ["site_name", "ts"], "left_anti"), "hours_without_weather")
+    places = raw(spark, data_dir, "pv_sites").dropna(subset=["latitude", "longitude"]).groupBy(
+        F.col("site_name").alias("place")).agg(F.min(F.struct("latitude", "longitude")).alias("at")).select(
+        "place", F.col("at.latitude").alias("lat"), F.col("at.longitude").alias("lon"))
+    donors = nearest.nearest_donors(
+        lacking.withColumnRenamed("site_name", "place"),
+        weather.select(F.col("site_name").alias("place"), "ts"), places)
+    lent = donors.join(weather.withColumnRenamed("site_name", "donor"), ["donor", "ts"]).select(
+        F.col("place").alias("site_name"), "ts", F.col("donor").alias("donor_site"), "distance_km", "weather.*")
+    alone = lacking.where("site_name is null")  # a join would not find them
+    return lacking.where("site_name is not null").join(lent, ["site_name", "ts"], "left").unionByName(
+        alone, allowMissingColumns=True)
+
+
 # The same results stated as SQL (DuckDB dialect) over the raw tables as views.
 
 _READINGS_SQL = f"""
@@ -126,3 +153,28 @@ SELECT site_name, min(day) AS start_day, max(day) AS end_day, count(*) AS idle_d
        sum(missed) AS missed_ghi, max(day) = max(last_day) AS ongoing
 FROM n WHERE idle GROUP BY site_name, run
 """
+
+_VALUES = [*WEATHER_MEASURES, "cloud_type"]
+
+NEAREST_SITE_WEATHER_SQL = f"""
+WITH w AS (
+  SELECT site_name, ts, {", ".join(_VALUES)} FROM ({WEATHER_INGEST_SQL}) x
+  WHERE minute(ts) = 0 AND {" AND ".join(f"{c} IS NOT NULL" for c in WEATHER_MEASURES)}
+  QUALIFY row_number() OVER (PARTITION BY site_name, ts
+                             ORDER BY {", ".join(f"{c} NULLS LAST" for c in _VALUES)}) = 1
+),
+h AS (SELECT DISTINCT site AS site_name, ts FROM ({PARSED_READINGS_SQL}) p WHERE minute(ts) = 0),
+lacking AS (SELECT * FROM h WHERE NOT EXISTS (FROM w WHERE w.site_name = h.site_name AND w.ts = h.ts)),
+place AS (SELECT site_name, latitude AS lat, longitude AS lon FROM pv_sites
+          WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY site_name ORDER BY latitude, longitude) = 1),
+pair AS (SELECT a.site_name, b.site_name AS donor_site,
+                2 * 6371 * asin(sqrt(least(1, sin(radians(b.lat - a.lat) / 2) ** 2
+                  + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2))) AS distance_km
+         FROM place a JOIN place b ON a.site_name <> b.site_name),
+lent AS (SELECT l.site_name, l.ts, p.donor_site, p.distance_km, {", ".join(f"w.{c}" for c in _VALUES)}
+         FROM lacking l JOIN pair p USING (site_name) JOIN w ON w.site_name = p.donor_site AND w.ts = l.ts
+         QUALIFY row_number() OVER (PARTITION BY l.site_name, l.ts ORDER BY p.distance_km, p.donor_site) = 1)
+SELECT l.site_name, l.ts, donor_site, distance_km, {", ".join(_VALUES)}
+FROM lacking l LEFT JOIN lent ON lent.site_name = l.site_name AND lent.ts = l.ts
+"""

@@ -48,6 +48,7 @@ CASES = {
     "align_series_spans": (alignment.align_series_spans, alignment.ALIGN_SERIES_SPANS_SQL),
     "readings_weather_asof": (alignment.readings_weather_asof, alignment.READINGS_WEATHER_ASOF_SQL),
     "production_outages": (alignment.production_outages, alignment.PRODUCTION_OUTAGES_SQL),
+    "nearest_site_weather": (alignment.nearest_site_weather, alignment.NEAREST_SITE_WEATHER_SQL),
     "future_calendar_frame": (features.future_calendar_frame, features.FUTURE_CALENDAR_FRAME_SQL),
 }
 
