@@ -56,21 +56,6 @@ def fit_standardizer(df: DataFrame, cols: list[str]) -> DataFrame:
     return agg.select(F.inline(F.array(*[F.col(f"`{c}`") for c in cols])))
 
 
-def standardize_wide(df: DataFrame, cols: list[str], stats: dict[str, tuple[float, float]]) -> DataFrame:
-    """Replace each column by (x − mean)/sd, 0 where sd = 0, with fitted literals."""
-    out = df
-    for c in cols:
-        m, sd = stats[c]
-        out = out.withColumn(
-            c, (F.col(c) - F.lit(m)) / F.lit(sd) if sd and sd > 0 else F.lit(0.0)
-        )
-    return out
-
-
-def stats_dict(stats: DataFrame) -> dict[str, tuple[float, float]]:
-    return {r["feature"]: (r["mean"], r["sd"]) for r in stats.collect()}
-
-
 def fit_minmax_by_series(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
     """Per series and column, the least and greatest value: rows ``(key, column_name, lo, hi)``."""
     agg = df.groupBy(key).agg(*[
