@@ -14,7 +14,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> DataFrame:
-    """``sizes`` (source, source_size) with ``target``: the words that each source may give.
+    """``sizes`` (source, source_size, ...) with ``target``: the words that each source may give.
 
     Sources take ``weights`` in turn, in code point order with NULL last, and share the size
     of them all. No target is above ``most`` times its source; what is over goes to the
@@ -24,7 +24,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
                            ["_null", "source"], F.lit(1), name="rank")
     turn = F.array(*[F.lit(float(w)) for w in weights])
     shares = materialize(ranked.select(
-        "source", "source_size", F.get(turn, (F.col("rank") % len(weights)).cast("int")).alias("w"),
+        *sizes.columns, F.get(turn, (F.col("rank") % len(weights)).cast("int")).alias("w"),
         (F.col("source_size") * F.lit(float(most))).alias("most")), "sources")
     total = shares.agg(F.sum("source_size")).first()[0] or 0
     level, full = 0.0, -1
@@ -36,7 +36,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
         if now == full or not weight:
             break
         level, full = left / weight, now
-    return shares.select("source", "source_size",
+    return shares.select(*sizes.columns,
                          F.least("most", F.col("w") * level).alias("target"))
 
 
@@ -48,7 +48,7 @@ def pareto_order(draw: Column, inclusion: Column) -> Column:
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source", weights: Sequence[float] = (1, 2, 3),
                 most: float = 3.0, seed: int = 0, passes: int = 3,
-                keep: Sequence[str] = ()) -> DataFrame:
+                keep: Sequence[str] = (), typical: int = 200) -> DataFrame:
     """One row per document with ``copies``: how often the mix takes it.
 
     A source whose target is r times its size gives every document floor(r) times. The rest
@@ -57,36 +57,46 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     later ones do, so the words left over are filled in ``passes`` passes. ``taken`` counts a
     document's words with repeats, and never exceeds ``most`` (a whole number) times its size.
 
-    Draws depend on ``seed`` and the id alone, so reruns agree. NULL texts have no words and
+    Longer documents are likelier to be sampled: a document's chance lies above or below that of
+    its source by how its length compares, one of ``typical`` words standing half way between none
+    and endless. Chances times sizes still add up to the words wanted.
+
+    Draws depend on ``seed``, id and text alone, so reruns agree in whatever order rows come. NULL texts have no words and
     are never sampled; NULL sources form a source. Repeated rows are separate documents.
     The columns ``keep`` of ``docs`` are returned too, such as a key that tells rows apart.
     """
     sized = materialize(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        *keep), "sizes")
-    targets = source_targets(
-        sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
-    targets = materialize(targets.withColumn(
-        "rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))), "targets")
+        F.xxhash64(id_col, text_col, F.lit(seed)).alias("drawn"), *keep), "sizes")
+    length = F.col("size") / (F.col("size") + F.lit(typical))
+    targets = source_targets(sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"),
+        # Millionths, so that the sum doesn't depend on the order of rows.
+        F.sum(F.round(length * F.col("size") * 1_000_000).cast("decimal(38,0)")).alias("lengths")), weights, most)
+    mean_length = F.try_divide(F.col("lengths").cast("double") / 1_000_000, "source_size")
+    targets = materialize(targets.select(
+        "source", "source_size", "target", F.coalesce(mean_length, F.lit(0.0)).alias("mean_length"),
+        F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).alias("rate")), "targets")
     t = targets.withColumnRenamed("source", "s")
     rate = F.col("rate")
-    draw = (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(2**40)) + 0.5) / F.lit(float(2**40))
+    draw = (F.pmod("drawn", F.lit(2**40)) + 0.5) / F.lit(float(2**40))
     part = rate - F.floor(rate)
+    chance = part + F.least(part, 1 - part) * (length - F.col("mean_length"))
     rows = materialize(
         sized.join(t, F.col("source").eqNullSafe(F.col("s"))).drop("s")
-        .withColumn("order", pareto_order(draw, F.greatest(part, F.lit(1e-12))))
+        .withColumn("order", pareto_order(draw, F.greatest(chance, F.lit(1e-12))))
         .withColumn("row", F.monotonically_increasing_id()), "ranked")
 
     # Words that each source still lacks after its whole copies.
     gaps = targets.select("source", (F.col("target") - F.floor(rate) * F.col("source_size"))
                           .alias("gap"))
-    waiting = rows.where("size > 0").select("row", "source", "order", "id", "size")
+    waiting = rows.where("size > 0").select("row", "source", "order", "drawn", "size")
     sampled = None
     for _ in range(passes):
         g = gaps.withColumnRenamed("source", "s")
         fits = waiting.join(g, F.col("source").eqNullSafe(F.col("s"))).drop("s").where("size <= gap")
-        placed = running_total(fits, ["order", "id", "row"], "size", by=["source"])
+        placed = running_total(fits, ["order", "drawn", "row"], "size", by=["source"])
         taken = materialize(placed.where("before + size <= gap"), "sampled")
         used = taken.groupBy(F.col("source").alias("s")).agg(F.sum("size").alias("used"))
         gaps = materialize(gaps.join(used, F.col("source").eqNullSafe(F.col("s")), "left").select(

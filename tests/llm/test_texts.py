@@ -225,6 +225,17 @@ def test_mix_comes_near_its_targets(spark):
     assert mix_sources(table.limit(0)).count() == 0
 
 
+def test_mix_prefers_long_documents_and_tells_repeated_ids_apart(spark):
+    rows = [(None, f"w{i} " + "w " * (99 if i % 6 == 0 else 19), "a") for i in range(1800)] + [(1, "w " * 60000, "b")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    first, again = (sorted((r["size"], r["text"], r["taken"]) for r in mix_sources(
+        t, weights=(1, 3), typical=50, keep=["text"]).collect()) for t in (table, table.repartition(7)))
+    assert first == again
+    share = {size: sum(t > 0 for s, _, t in first if s == size) / sum(s == size for s, _, t in first)
+             for size in (20, 100)}
+    assert 0.3 < share[20] < 0.46 and 0.52 < share[100] < 0.7, share
+
+
 def test_token_records_round_trip(spark):
     from tokenizers import Tokenizer
 
