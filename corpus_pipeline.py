@@ -16,6 +16,7 @@ from heliocast.llm.toxicity import learn_toxicity, toxicity_scores
 from heliocast.session import materialize, scratch_path, settle
 
 TOXIC = 0.7  # documents with this score or more are rejected
+LEAKED_WORDS = 5  # fewer words shared with a benchmark, such as a one-word answer, prove nothing
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -59,10 +60,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any passage of the ``benchmark`` table."""
+    """Documents that hold no passage of the ``benchmark`` table."""
     rows = docs.select(F.struct("*").alias("row"), "text")
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return benchmark_hits(rows, items, id_col="row").where(F.size("words") == 0).select("row.*")
+    return benchmark_hits(rows, items, id_col="row").where(F.size("words") < LEAKED_WORDS).select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
