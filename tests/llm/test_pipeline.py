@@ -3,6 +3,7 @@
 from collections import Counter
 
 import corpus_pipeline
+from heliocast.session import scratch_path
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -22,3 +23,12 @@ def test_mixing_a_single_source_returns_its_rows(spark):
     rows = [(None, text("a"), "s"), (None, text("b"), "s"), (7, text("c"), "s"), (7, text("c"), "s"), (7, text("d"), "s")]
     got = corpus_pipeline.mix(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
     assert Counter(map(tuple, got)) == Counter(rows)
+
+
+def test_short_benchmark_answers_alone_drop_no_document(spark):
+    folder = scratch_path(spark, "benchmark_test")
+    spark.createDataFrame([("q", text("a")), ("yes", "yes"), ("short", text("b", 6))],
+                          "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+    rows = [(1, "oh " + text("a") + " end", "s"), (2, "oh yes", "s"), (3, text("b", 6) + " yes", "s"), (4, None, "s")]
+    got = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(rows, SCHEMA), folder).collect()
+    assert Counter(map(tuple, got)) == Counter([rows[1], rows[3]])
