@@ -34,14 +34,23 @@ def _agreed(column: str) -> Column:
     return F.when(F.min(column) == F.max(column), F.min(column)).alias(column)
 
 
+def hourly_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """kWh per site and whole hour, NULL where it is missing or the hour's rows disagree."""
+    return _readings(spark, data_dir).where(F.minute("ts") == 0).groupBy("site_name", "ts").agg(_agreed("kwh"))
+
+
+def hourly_weather(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Weather per site and whole hour, NULL where it is missing or the hour's lines disagree."""
+    return cleaning.weather_hours(raw(spark, data_dir, "weather_obs")).groupBy("site_name", "ts").agg(
+        *[_agreed(c) for c in columns])
+
+
 def align_series_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly output and weather per site, cut to the span that all of them cover.
 
     Gaps inside the span stay open as NULLs, and so does an hour whose rows disagree."""
-    output = _readings(spark, data_dir).where(F.minute("ts") == 0).groupBy("site_name", "ts").agg(
-        _agreed("kwh"))
-    weather = cleaning.weather_hours(raw(spark, data_dir, "weather_obs")).groupBy("site_name", "ts").agg(
-        *[_agreed(c) for c in COVARIATES])
+    output = hourly_output(spark, data_dir)
+    weather = hourly_weather(spark, data_dir, COVARIATES)
     return alignment.align_spans(output.join(weather, ["site_name", "ts"], "full"), "site_name", "ts",
                                  ["kwh", *COVARIATES])
 
@@ -113,12 +122,16 @@ FROM (SELECT *, try_cast(kt AS DOUBLE) AS v FROM ({PARSED_READINGS_SQL}) p WHERE
 """
 _ALIGNED = ["kwh", *COVARIATES]
 
-ALIGN_SERIES_SPANS_SQL = f"""
-WITH r AS (SELECT site_name, ts, CASE WHEN min(kwh) = max(kwh) THEN min(kwh) END AS kwh
-           FROM ({_READINGS_SQL}) x WHERE minute(ts) = 0 GROUP BY ALL),
+HOURLY_SERIES_SQL = f"""
+r AS (SELECT site_name, ts, CASE WHEN min(kwh) = max(kwh) THEN min(kwh) END AS kwh
+      FROM ({_READINGS_SQL}) x WHERE minute(ts) = 0 GROUP BY ALL),
 w AS (SELECT site_name, ts, {", ".join(f"CASE WHEN min({c}) = max({c}) THEN min({c}) END AS {c}" for c in COVARIATES)}
       FROM ({WEATHER_INGEST_SQL}) x WHERE minute(ts) = 0 GROUP BY ALL),
-h AS (SELECT * FROM r FULL JOIN w USING (site_name, ts)),
+h AS (SELECT * FROM r FULL JOIN w USING (site_name, ts))
+"""
+
+ALIGN_SERIES_SPANS_SQL = f"""
+WITH {HOURLY_SERIES_SQL},
 s AS (SELECT site_name, greatest({", ".join(f"min(ts) FILTER ({c} IS NOT NULL)" for c in _ALIGNED)}) AS lo,
              least({", ".join(f"max(ts) FILTER ({c} IS NOT NULL)" for c in _ALIGNED)}) AS hi
       FROM h GROUP BY site_name HAVING {" AND ".join(f"count({c}) > 0" for c in _ALIGNED)}),
