@@ -15,7 +15,7 @@ from heliocast.functions.scalar import hash_uniform
 from heliocast.operators import evaluation, features, hourly, splits
 from heliocast.operators.linalg import gram_by
 from heliocast.plans.features import hourly_panel, site_ranges, split_clean
-from heliocast.plans.inputs import clean_table
+from heliocast.plans.inputs import clean_table, inputs_state
 from heliocast.roles import FUTURE_COVARIATES, PAST_COVARIATES, TARGET
 from heliocast.session import materialize, scratch_path
 from heliocast.sources.sinks import write_table
@@ -331,13 +331,13 @@ def global_quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 GRID = [(il, cap, reg) for il in (12, 24) for cap in (25, 50) for reg in (0.1, 0.01)]
 GRID_PASSES = 20
-_GRID_CACHE: dict[tuple[int, str], tuple[pd.DataFrame, pd.DataFrame]] = {}
+_GRID_CACHE: dict[tuple, tuple[pd.DataFrame, pd.DataFrame]] = {}
 
 
 def _grid(spark: SparkSession, data_dir: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     """All trials fitted together: one set of rows with the longest input length, and
     one distributed aggregate per pass for every trial."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = inputs_state(spark, data_dir)
     if key not in _GRID_CACHE:
         rows = _quantile_training_rows(spark, data_dir, max(il for il, _, _ in GRID), three_way=True)
         fits = hourly.fit_quantile_models(

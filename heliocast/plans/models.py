@@ -11,7 +11,7 @@ from heliocast.functions.scalar import hash_uniform
 from heliocast.operators.ranking import running_total
 from heliocast.operators import decomposition, evaluation, profiling, regression, splits
 from heliocast.plans.features import split_clean
-from heliocast.plans.inputs import clean_table
+from heliocast.plans.inputs import clean_table, empty_without_rows
 from heliocast.roles import CLEAN_NUMERIC, TABULAR_FEATURES, TARGET
 from heliocast.session import materialize, scratch_path
 from heliocast.sources.sinks import write_table
@@ -19,6 +19,9 @@ from heliocast.sources.sinks import write_table
 GAMMA = 0.0002
 LANDMARKS = 10
 
+_TERMS = "term string, coefficient double"
+_PREDICTIONS = "site_name string, ts timestamp_ntz, actual double, prediction double"
+
 
 def _train(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_clean(spark, data_dir).where(F.col("split") == "train")
@@ -44,18 +47,21 @@ def ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _saved(spark, table, "ols_coefficients")
 
 
+@empty_without_rows(_TERMS)
 def ridge_fit(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
     """Ridge of normalised output on the standardised tabular features (training rows)."""
     fit = regression.ridge(_train(spark, data_dir), TARGET, TABULAR_FEATURES, alpha)
     return fit.table(spark)
 
 
+@empty_without_rows(_TERMS)
 def elastic_net_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elastic net (lambda 1e-4, L1 share 0.15) on the standardised tabular features."""
     fit = regression.elastic_net(_train(spark, data_dir), TARGET, TABULAR_FEATURES)
     return fit.table(spark)
 
 
+@empty_without_rows(_TERMS)
 def huber_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Huber-loss linear fit with joint scale on the standardised tabular features."""
     train = _train(spark, data_dir)
@@ -82,18 +88,21 @@ def _gbt_predictions(spark: SparkSession, data_dir: str, name: str, rounds: int,
     )
 
 
+@empty_without_rows(_PREDICTIONS)
 def boosted_tree_regression(spark: SparkSession, data_dir: str, rounds: int = 40) -> DataFrame:
     """Boosted trees (rate 0.05) on the tabular features; predictions on held-out rows.
     The fitted model is saved and reloaded before scoring."""
     return _gbt_predictions(spark, data_dir, "gbt_model", rounds)
 
 
+@empty_without_rows(_PREDICTIONS)
 def subsampled_boosted_regression(spark: SparkSession, data_dir: str, rounds: int = 40) -> DataFrame:
     """Boosted trees of depth ≤ 5 on random 80% of rows and of features per split."""
     return _gbt_predictions(spark, data_dir, "gbt_subsampled_model", rounds, depth=5,
                             subsample=0.8, feature_subset="0.8")
 
 
+@empty_without_rows("rank int, feature string, correlation double, rmse double, r2 double")
 def screen_and_fit(spark: SparkSession, data_dir: str, limit: float = 600.0, n: int = 4) -> DataFrame:
     """Cut raw outputs at ``limit``, take the ``n`` features most correlated with kWh and
     fit least squares on them, scored on a hashed 20% holdout."""
@@ -119,18 +128,21 @@ def _ols_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@empty_without_rows("bin int, n bigint, mean_actual double, mean_predicted double")
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean prediction against mean actual per bin of actual output, OLS test rows."""
     return evaluation.calibration_table(_ols_test_predictions(spark, data_dir), "actual",
                                         "prediction", 10)
 
 
+@empty_without_rows("bin int, lo double, hi double, count bigint, density double")
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram and kernel density of OLS test residuals."""
     return evaluation.residual_histogram(_ols_test_predictions(spark, data_dir), "actual",
                                          "prediction", 50)
 
 
+@empty_without_rows("rank int, feature string, importance double, std double, baseline_r2 double")
 def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10,
                            seed: int = 42) -> DataFrame:
     """Mean fall in test R² of the ridge model when one feature is shuffled.
@@ -175,6 +187,7 @@ def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10
     ).select("rank", "feature", "importance", "std", "baseline_r2")
 
 
+@empty_without_rows("component int, variance double, ratio double, cumulative double, kept boolean")
 def pca_components_95(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eigenvalues of the standardised tabular features, shares and the 95% cut."""
     cov = decomposition.standardised_covariance(clean_table(spark, data_dir), TABULAR_FEATURES)
@@ -185,6 +198,7 @@ def pca_components_95(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@empty_without_rows("component int, feature string, loading double")
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit eigenvector entries of each component per standardised tabular feature."""
     cov = decomposition.standardised_covariance(clean_table(spark, data_dir), TABULAR_FEATURES)
@@ -214,11 +228,13 @@ def kernel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                        "kernel_rows")
 
 
+@empty_without_rows("site_name string, ts timestamp_ntz, features array<double>")
 def nystroem_kernel_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """RBF kernel features from ten seeded landmark rows (gamma 0.0002)."""
     return kernel_rows(spark, data_dir).select("site_name", "ts", "features")
 
 
+@empty_without_rows(f"site_name string, ts timestamp_ntz, pc1 double, pc2 double, {TARGET} double")
 def kernel_embedding_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two leading principal coordinates of the centred kernel features."""
     k = kernel_rows(spark, data_dir)
@@ -237,6 +253,7 @@ def kernel_embedding_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat.select("site_name", "ts", *pcs, TARGET)
 
 
+@empty_without_rows("feature_set string, metric string, score double, n bigint")
 def feature_set_comparison(spark: SparkSession, data_dir: str, rounds: int = 40) -> DataFrame:
     """One boosted-tree learner on the tabular features and on the kernel features,
     trained and scored on the same hashed split."""

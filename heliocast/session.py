@@ -60,6 +60,14 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
+def path_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Bytes, number of files and time of the last change of a file or folder."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = files.getContentSummary(place)
+    return summary.getLength(), summary.getFileCount(), files.getFileStatus(place).getModificationTime()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path for one named intermediate of this run inside the work folder.
 
