@@ -18,14 +18,47 @@ _LATER = (" as published by the free software foundation either <v> of the licen
 _ONLY = " <v> as published by the free software foundation"
 _CC = "licensed under a creative commons attribution "
 
+# Short names of licences and the sentence identifier of naming one.
+SHORT_NAMES = {
+    "apache <v>": "ApacheNotice", "mit": "MitName", "isc": "IscName", "zlib": "ZlibName", "unlicense": "Unlicense",
+    "0bsd": "Bsd0Name", "bsd 2 clause": "Bsd2Name", "bsd 3 clause": "Bsd3Name", "bsd 4 clause": "Bsd4Name",
+    "gpl <v>": "GplName", "gpl <v> only": "GplName", "gpl <v> or later": "GplOrLater",
+    "lgpl <v>": "LgplName", "lgpl <v> only": "LgplName", "lgpl <v> or later": "LgplOrLater",
+    "agpl <v>": "AgplName", "agpl <v> only": "AgplName", "agpl <v> or later": "AgplOrLater",
+    "mpl <v>": "Mpl", "epl <v>": "Epl", "eupl <v>": "Eupl", "bsl <v>": "Boost", "artistic <v>": "Artistic",
+    "cc0 <v>": "Cc0", "cc by <v>": "CcBy", "cc by sa <v>": "CcBySa", "cc by nc <v>": "CcByNc",
+    "cc by nd <v>": "CcByNd", "cc by nc sa <v>": "CcByNcSa", "cc by nc nd <v>": "CcByNcNd",
+}
+# Full names of licences, as in titles and notices.
+FULL_NAMES = {
+    "apache license <v>": "ApacheNotice",
+    "bsd 2 clause license": "Bsd2Name",
+    "bsd 3 clause license": "Bsd3Name",
+    "gnu general public license <v>": "GplName",
+    "gnu general public license <v> or later": "GplOrLater",
+    "gnu lesser general public license <v>": "LgplName",
+    "gnu lesser general public license <v> or later": "LgplOrLater",
+    "gnu affero general public license <v>": "AgplName",
+    "gnu affero general public license <v> or later": "AgplOrLater",
+    "mozilla public license <v>": "Mpl",
+    "eclipse public license <v>": "Epl",
+    "european union public licence <v>": "Eupl",
+    "boost software license <v>": "Boost",
+    "artistic license <v>": "Artistic",
+}
+
 # Known sentences in lower case, without punctuation. <v> stands for a version number, with or
-# without the word "version", and <name> for a few words. More may follow on a known sentence.
+# without the word "version", <name> for a few words and <end> for the end of a line or sentence.
+# More may follow on a known sentence without <end>.
 SENTENCES = {
-    "licensed under the apache license <v>": "ApacheNotice",
     "you may not use this file except in compliance with the license": "ApacheCompliance",
     "you may obtain a copy of the license at": "ApacheCopy",
-    "released under the mit license": "MitName",
     "licensed under the mit license": "MitName",
+    "mit license<end>": "MitName",
+    "the mit license<end>": "MitName",
+    "the mit license mit<end>": "MitName",
+    "isc license<end>": "IscName",
+    "zlib license<end>": "ZlibName",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and "
     "associated documentation files the software to deal in the software without restriction including "
     "without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
@@ -48,9 +81,6 @@ SENTENCES = {
     "acknowledgement": "BsdAdvertising",
     "neither the name of <name> nor the names of its contributors may be used to endorse or "
     "promote products derived from this software without specific prior written permission": "BsdEndorse",
-    "licensed under the gnu general public license <v>": "GplName",
-    "licensed under the gnu lesser general public license <v>": "LgplName",
-    "licensed under the gnu affero general public license <v>": "AgplName",
     _FREE + "general public license" + _LATER: "GplOrLater",
     _FREE + "lesser general public license" + _LATER: "LgplOrLater",
     _FREE + "library general public license" + _LATER: "LgplOrLater",
@@ -58,17 +88,27 @@ SENTENCES = {
     _FREE + "general public license" + _ONLY: "GplName",
     _FREE + "lesser general public license" + _ONLY: "LgplName",
     _FREE + "affero general public license" + _ONLY: "AgplName",
-    "licensed under cc by <v>": "CcBy",
-    "licensed under cc by sa <v>": "CcBySa",
-    "licensed under cc by nc <v>": "CcByNc",
     _CC + "<v> international license": "CcBy",
     _CC + "sharealike <v> international license": "CcBySa",
     _CC + "noncommercial <v> international license": "CcByNc",
-    "licensed under cc0 <v>": "Cc0",
+    _CC + "noderivatives <v> international license": "CcByNd",
+    _CC + "noncommercial sharealike <v> international license": "CcByNcSa",
+    _CC + "noncommercial noderivatives <v> international license": "CcByNcNd",
     "to the extent possible under law <name> waived all copyright and related or neighboring rights to": "Cc0Waiver",
     "to the extent possible under law <name> dedicated all copyright and related and neighboring rights "
     "to": "Cc0Waiver",
     "this source code form is subject to the terms of the mozilla public license <v>": "Mpl",
+    "this program and the accompanying materials are made available under the terms of the eclipse public "
+    "license <v>": "Epl",
+    "this is free and unencumbered software released into the public domain": "Unlicense",
+    "permission is hereby granted free of charge to any person or organization obtaining a copy of the software "
+    "and accompanying documentation covered by this license": "BoostPermission",
+    "permission is granted to anyone to use this software for any purpose including commercial applications and "
+    "to alter it and redistribute it freely": "ZlibPermission",
+    **{f"spdx license identifier {name}": sentence for name, sentence in SHORT_NAMES.items()},
+    **{f"licensed under {name}": sentence for name, sentence in (SHORT_NAMES | FULL_NAMES).items()},
+    **{f"licensed under gnu {name}": sentence for name, sentence in SHORT_NAMES.items() if "gpl" in name},
+    **FULL_NAMES,
 }
 # Sentence sequences and the licences that they mean. Earlier rules win; <v> as in the first sentence.
 RULES = [
@@ -77,21 +117,37 @@ RULES = [
     (["MitPermission", "MitNotice"], "MIT"),
     (["MitName"], "MIT"),
     (["IscPermission"], "ISC"),
+    (["IscName"], "ISC"),
     (["BsdPermission", "BsdSource", "BsdBinary", "BsdAdvertising", "BsdEndorse"], "BSD-4-Clause"),
     (["BsdPermission", "BsdSource", "BsdBinary", "BsdEndorse"], "BSD-3-Clause"),
     (["BsdPermission", "BsdSource", "BsdBinary"], "BSD-2-Clause"),
+    (["Bsd4Name"], "BSD-4-Clause"),
+    (["Bsd3Name"], "BSD-3-Clause"),
+    (["Bsd2Name"], "BSD-2-Clause"),
+    (["Bsd0Name"], "0BSD"),
     (["AgplOrLater"], "AGPL-<v>-or-later"),
     (["AgplName"], "AGPL-<v>"),
     (["LgplOrLater"], "LGPL-<v>-or-later"),
     (["LgplName"], "LGPL-<v>"),
     (["GplOrLater"], "GPL-<v>-or-later"),
     (["GplName"], "GPL-<v>"),
+    (["CcByNcNd"], "CC-BY-NC-ND-<v>"),
+    (["CcByNcSa"], "CC-BY-NC-SA-<v>"),
+    (["CcByNd"], "CC-BY-ND-<v>"),
     (["CcByNc"], "CC-BY-NC-<v>"),
     (["CcBySa"], "CC-BY-SA-<v>"),
     (["CcBy"], "CC-BY-<v>"),
     (["Cc0"], "CC0-<v>"),
     (["Cc0Waiver"], "CC0-1.0"),
     (["Mpl"], "MPL-<v>"),
+    (["Epl"], "EPL-<v>"),
+    (["Eupl"], "EUPL-<v>"),
+    (["Boost"], "BSL-<v>"),
+    (["BoostPermission"], "BSL-1.0"),
+    (["Artistic"], "Artistic-<v>"),
+    (["Unlicense"], "Unlicense"),
+    (["ZlibPermission"], "Zlib"),
+    (["ZlibName"], "Zlib"),
 ]
 _POINT = "\ue000"  # a full stop within a number
 _NUMBER = rf"[0-9]+(?:{_POINT}[0-9]+)*"
@@ -99,7 +155,8 @@ _NUMBER = rf"[0-9]+(?:{_POINT}[0-9]+)*"
 
 def _pattern(sentence: str) -> str:
     """A known sentence as a regular expression over normalised text."""
-    found = re.sub("^(?=licensed |released )", r"(?:this \\S+ is )?", sentence)
+    found = re.sub("^licensed under ", r"(?:this \\S+ is )?(?:licensed|released|distributed|available) under "
+                   "(?:the )?(?:terms of the )?", sentence).replace("<end>", r"(?![^\n])")
     found = found.replace("and or ", "and (?:or )?").replace("<v>", f"(?:version |v ?)?{_NUMBER}")
     return found.replace("<name>", r"(?:\S+ ){0,11}?\S+").replace(" ", r"\s")
 
@@ -116,7 +173,7 @@ def sentence_ids(text: Column) -> Column:
     """Known licence sentences of a text in order, each as ``Identifier@version``."""
     known = sorted(((_pattern(s), name) for s, name in SENTENCES.items()), key=lambda k: -len(k[0]))
     anywhere = rf"(?<![^\n])(?:{'|'.join(p for p, _ in known)})(?!\S)"
-    likely = text.rlike("(?i)licen[cs]|copyright|permission|permitted|redistribut|free software")
+    likely = text.rlike("(?i)licen[cs]|copyright|permission|permitted|redistribut|free software|public domain")
 
     def identify(sentence: Column) -> Column:
         name = F.coalesce(*[F.when(sentence.rlike(f"^(?:{p})$"), name) for p, name in known])
