@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from heliocast.operators import decomposition, evaluation, forecasting, regression
@@ -174,3 +175,17 @@ def test_quantiles_are_ordered_and_cover(spark):
     assert (np.diff(q, axis=1) >= 0).all()
     inside = ((y >= q[:, 0]) & (y <= q[:, 2])).mean()
     assert 0.65 < inside < 0.95
+
+
+def test_training_rows_of_one_long_series_spread_over_tasks(spark):
+    from heliocast.operators import hourly
+    from heliocast.session import materialize
+
+    hours = spark.range(150_000).select(
+        F.lit("a").alias("site"), F.timestamp_seconds(F.col("id") * 3600).alias("ts"), F.rand(1).alias("y"))
+    w = Window.partitionBy("site").orderBy("ts")
+    rows = hours.withColumn("past", F.array(*[F.lag("y", k).over(w) for k in range(1, 9)]))
+    written = materialize(hourly.dealt_by_week(rows, "site", "ts"), "long_series")
+    sizes = [r["count"] for r in written.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= 4 and max(sizes) < 75_000
+    assert sum(sizes) == 150_000
