@@ -68,11 +68,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    rows = numbered(docs)
-    plain = rows.select("key", *[F.col(f"row.{c}").alias(c) for c in ("doc_id", "text", "source")])
-    taken = settle(spark, lambda: mix_sources(plain, keep=["key"]).where("copies > 0").select(
-        "key", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy")), "taken")
-    return rows.join(taken, "key").select("row.*")
+    rows = numbered(docs).select("key", "row", *[F.col(f"row.{c}").alias(c) for c in ("doc_id", "text", "source")])
+    return mix_sources(rows, keep=["row"], key_col="key").where("copies > 0").select(
+        "row", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy")).select("row.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ as toxic as its worst window. Training and scoring are plain numpy.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -288,13 +289,21 @@ def _scale(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return max(float(slope), 0.0), float(shift)
 
 
+def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = [row for batch in batches for row in batch.to_pylist()]
+    rows.sort(key=lambda r: (r["id"], r["text"] or ""))
+    model = train([words((r["text"] or "").encode()) for r in rows],
+                  np.array([r["label"] for r in rows], np.float32).reshape(-1))
+    yield pa.record_batch({"model": pa.array([pickle.dumps(model)], pa.binary())})
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 3000,
                    id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
                    ) -> ToxicityModel:
     """Train on at most ``most`` labelled texts, drawn by a hash of their id and read whole.
 
     Up to half of them are toxic. Rows of ``labels`` with a NULL id or label are left out. Texts
-    that repeat an id count one by one.
+    that repeat an id count one by one. One task trains; only the model comes back to the driver.
     """
     drawn = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).distinct()
@@ -303,10 +312,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 3000,
         some = drawn.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(most // 2)
         chosen = some if chosen is None else chosen.unionByName(some)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
-        F.broadcast(chosen), "id").orderBy(F.xxhash64("id"), F.xxhash64("text")).limit(most).collect()
-    rows.sort(key=lambda r: (r["id"], r["text"] or ""))
-    return train([words((r["text"] or "").encode()) for r in rows],
-                 np.array([r["label"] for r in rows], np.float32).reshape(-1))
+        F.broadcast(chosen), "id").orderBy(F.xxhash64("id"), F.xxhash64("text")).limit(most)
+    learned = rows.coalesce(1).mapInArrow(_train, "model binary").first()
+    return pickle.loads(learned["model"]) if learned else train([], np.zeros(0, np.float32))  # no labelled text
 
 
 def _score(shared):

@@ -93,3 +93,13 @@ def test_languages_on_held_out_texts(spark):
     got = {r["doc_id"]: r["lang_pred"] for r in language.predict_languages(table, model).collect()}
     assert np.mean([got[i] == k for i, _, k in rows if i >= 100]) > 0.98
     assert [got[i] for i in (900, 901, 902, 903)] == ["und", "und", "und", "south"]
+
+
+def test_toxicity_is_trained_in_a_task(spark, monkeypatch):
+    def here(*_):
+        raise AssertionError("training ran on the driver")
+
+    monkeypatch.setattr(toxicity, "train", here)
+    table = spark.createDataFrame([(1, "good words", 0), (2, "bad words", 1)], "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert np.isfinite(model.scale).all()

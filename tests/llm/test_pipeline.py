@@ -3,6 +3,7 @@
 from collections import Counter
 
 import corpus_pipeline
+from heliocast.llm.mixing import mix_sources
 from heliocast.session import scratch_path
 
 SCHEMA = "doc_id long, text string, source string"
@@ -32,3 +33,21 @@ def test_short_benchmark_answers_alone_drop_no_document(spark):
     rows = [(1, "oh " + text("a") + " end", "s"), (2, "oh yes", "s"), (3, text("b", 6) + " yes", "s"), (4, None, "s")]
     got = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(rows, SCHEMA), folder).collect()
     assert Counter(map(tuple, got)) == Counter([rows[1], rows[3]])
+
+
+def test_mixing_moves_no_texts(spark):
+    folder = scratch_path(spark, "mixed_test")
+    rows = [(i, text(f"w{i}_", 1 + i % 40), "abc"[i % 3]) for i in range(600)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(folder)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4000")  # less than a row per document takes
+    try:
+        docs = spark.read.parquet(folder)
+        mixed = corpus_pipeline.mix(spark, docs, "")
+        plan = mixed._jdf.queryExecution().executedPlan().toString()
+        got = Counter(map(tuple, mixed.collect()))
+        copies = {r["doc_id"]: r["copies"] for r in mix_sources(docs).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Exchange hashpartitioning" not in plan
+    assert got == Counter({row: copies[row[0]] for row in rows if copies[row[0]]})
