@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,9 +37,13 @@ _CHECK = struct.Struct("<I")
 NO_ID = -(2**63)  # stands for a NULL document id
 
 # White space that may join its neighbours to one token. In texts without any, a token ends
-# before each space and each line feed, and between a letter and a following comma or full stop.
+# before each space and each line feed, and between a letter and the marks that follow it.
 _JOINING = ("  ", " \n", "\n ", "\n\n\n",
             *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"))
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # not the apostrophe, which may join letters
+# Byte-level models write bytes as characters; those of letters that are not printed move up.
+_SIGNS = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
+_SPACE = chr(_SIGNS[32])
 
 
 def masked_crc(data: bytes) -> int:
@@ -71,17 +76,29 @@ def records(data: bytes) -> Iterator[tuple[int, int, int, np.ndarray]]:
 
 
 class _Encoder:
-    """A tokenizer that encodes each distinct space-led piece once per task process."""
+    """A tokenizer that encodes each distinct space-led piece once per task process.
+
+    A word of letters alone is one unit to a byte-level tokenizer, so it goes to the model
+    directly. Marks after a word are a unit of their own, encoded once for all words.
+    """
 
     kept: dict[str, "_Encoder"] = {}
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.direct = self.tokenizer.normalizer is None and isinstance(self.tokenizer.pre_tokenizer, ByteLevel)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 2**16 else 4
-        self.pieces: dict[str, bytes] = {}
+        self.kind = "H" if self.width == 2 else "I"
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.whole = (*_JOINING, *(t.content for t in added))  # texts with any of these aren't split
+        self.feed, blank = self._encode(["\n", " "])
+        self.blanks = {"": blank, "\n": self.feed}
+        self.pieces: dict[str, bytes] = dict(self.blanks)
         self.older: dict[str, bytes] = {}
 
     @classmethod
@@ -92,22 +109,41 @@ class _Encoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("H" if self.width == 2 else "I", e.ids).tobytes() for e in found]
-
-    def _encode_pieces(self, pieces: list[str], together: int = 2000) -> list[bytes]:
-        """Token ids of pieces without inner white space, many to a text, with line feeds between.
-
-        A line feed between such pieces is always a token of its own, which tells them apart.
-        """
-        kind = "<u2" if self.width == 2 else "<u4"
-        feed = np.frombuffer(self._encode(["\n"])[0], kind)[0]
-        texts = ["\n".join(pieces[i:i + together]) for i in range(0, len(pieces), together)]
-        out = []
-        for raw in self._encode(texts):
-            cuts = np.flatnonzero(np.frombuffer(raw, kind) == feed) * self.width
-            begins = [0, *(cuts + self.width).tolist()]
-            out += [raw[a:b] for a, b in zip(begins, [*cuts.tolist(), len(raw)])]
-        return out
+        return [array(self.kind, e.ids).tobytes() for e in found]
+
+    def _word(self, word: str) -> bytes:
+        """Token ids of letters with the space or the line feed before them."""
+        start, text = (self.feed, word[1:]) if word[0] == "\n" else (b"", " " + word)
+        text = text.replace(" ", _SPACE) if text.isascii() else text.encode().decode("latin-1").translate(_SIGNS)
+        return start + array(self.kind, [t.id for t in self.model.tokenize(text)]).tobytes()
+
+    def _piece_ids(self, pieces: list[str]) -> list[bytes]:
+        """Token ids of distinct pieces, each with the space or the line feed before it."""
+        known, older = self.pieces, self.older
+        found = list(map(known.get, pieces))
+        fresh = [i for i, ids in enumerate(found) if ids is None]
+        others, marks = [], {}
+        for i in fresh:
+            piece = pieces[i]
+            ids = older.get(piece)
+            if ids is None:
+                word = piece.rstrip(_MARKS)
+                if not self.direct or not (word.isalpha() or word[:1] == "\n" and word[1:].isalpha()):
+                    others.append(i)
+                    continue
+                ids = known.get(word) or older.get(word)
+                if ids is None:
+                    ids = known[word] = self._word(word)
+                if len(word) < len(piece):
+                    end = piece[len(word):]
+                    if end not in marks:
+                        marks[end], = self._encode([end])
+                    ids += marks[end]
+            found[i] = known[piece] = ids
+        lines = [pieces[i][1:] if pieces[i][0] == "\n" else " " + pieces[i] for i in others]
+        for i, ids in zip(others, self._encode(lines)):
+            found[i] = known[pieces[i]] = self.feed + ids if pieces[i][0] == "\n" else ids
+        return found
 
     def encode(self, texts: list[str], memory: int = 350_000) -> list[bytes]:
         """Token ids of each text, equal to those of encoding it whole.
@@ -116,30 +152,23 @@ class _Encoder:
         only pieces that were not met for a while are forgotten.
         """
         if len(self.pieces) > memory:
-            self.older, self.pieces = self.pieces, {}
-        known, out, split = self.pieces, [b""] * len(texts), []
+            self.older, self.pieces = self.pieces, dict(self.blanks)
+        out, split = [b""] * len(texts), []
         for i, text in enumerate(texts):
-            if text.endswith("\n\n") or any(blank in text for blank in _JOINING):
+            if text.endswith("\n\n") or any(part in text for part in self.whole):
                 out[i], = self._encode([text])
             else:
-                split.append((i, text.replace("\n", " \n").split(" ")))
-        fresh = set().union(*[parts[1:] for _, parts in split]).difference(known)
-        again = fresh & self.older.keys()
-        known.update(zip(again, map(self.older.__getitem__, again)))
-        fresh -= again
-        stopped = {p for p in fresh if p[-1:] in (",", ".") and p[-2:-1].isalpha()}
-        whole = list(({p[:-1] for p in stopped} | fresh | {",", "."}).difference(stopped, known))
-        inner = [p for p in whole if p[:1] != "\n"]
-        known.update(zip(inner, self._encode_pieces([" " + p for p in inner])))
-        first = [p for p in whole if len(p) > 1 and p[0] == "\n"]  # on a line
-        known["\n"], = self._encode(["\n"])
-        known.update((p, known["\n"] + ids) for p, ids in zip(first, self._encode_pieces([p[1:] for p in first])))
-        marks = dict(zip(",.", self._encode([",", "."])))
-        for p in stopped:
-            known[p] = known[p[:-1]] + marks[p[-1]]
-        starts = self._encode([parts[0] for _, parts in split])
-        for (i, parts), start in zip(split, starts):
-            out[i] = start + b"".join(map(known.__getitem__, parts[1:]))
+                split.append(i)
+        # A line feed before each text makes its first piece like those of other lines.
+        lines = pa.array(["\n" + texts[i].replace("\n", " \n") for i in split], pa.large_string())
+        parts = pc.split_pattern(lines, " ")
+        pieces = parts.flatten().dictionary_encode()
+        ids = pa.array(self._piece_ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()),
+                       pa.large_binary()).take(pieces.indices)
+        _, places, data = ids.buffers()
+        bounds = np.frombuffer(places, np.int64)[np.asarray(parts.offsets)].tolist()
+        for i, begin, end in zip(split, bounds, bounds[1:]):
+            out[i] = data[begin + len(self.feed):end].to_pybytes()
         return out
 
 
@@ -149,7 +178,7 @@ def _write(path: str, end_id: int):
         end = end_id.to_bytes(encoder.width, "little")
         for batch in batches:
             names = batch.column(0).fill_null(NO_ID).to_pylist()
-            for part in text_slices(batch.column(1)):
+            for part in text_slices(batch.column(1), 1 << 22):
                 rows, texts = zip(*((i, raw.decode()) for i, raw in part.texts()))
                 yield pa.record_batch({"record": pa.array(
                     [frame(names[i], ids + end, encoder.width)

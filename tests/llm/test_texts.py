@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from heliocast.llm import decontamination, licences, perspectives, spot_signatures
 from heliocast.llm.mixing import mix_sources, source_targets
-from heliocast.llm.token_records import frame, records, write_token_records
+from heliocast.llm.token_records import _Encoder, frame, records, write_token_records
 from heliocast.session import scratch_path
 
 
@@ -257,6 +257,26 @@ def test_token_records_round_trip(spark):
         start += len(want)
 
 
+def test_words_skip_the_search_for_units(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, searched, encode = _Encoder(path), [], _Encoder._encode
+    monkeypatch.setattr(_Encoder, "_encode", lambda self, texts: searched.extend(texts) or encode(self, texts))
+    texts = ["Twelve owls, élan!?\nowls... owls", "owls\nOwls 12's"]
+    got = [np.frombuffer(ids, "<u2").tolist() for ids in encoder.encode(texts)]
+    assert got == [Tokenizer.from_file(path).encode(t).ids for t in texts]
+    assert not any("wl" in text for text in searched)
+
+
+def test_lines_before_an_added_token_are_encoded_whole():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "an end\n\n<|endoftext|>a start"
+    assert np.frombuffer(_Encoder(path).encode([text])[0], "<u2").tolist() == Tokenizer.from_file(path).encode(text).ids
+
+
 def test_damaged_record_is_noticed():
     record = bytearray(frame(5, np.arange(9, dtype="<u2").tobytes(), 2) + b"\n")
     record[20] ^= 1
