@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from heliocast.session import materialize, scratch_path, settle
 
 TOXIC = 0.7  # documents with this score or more are rejected
 LEAKED_WORDS = 5  # fewer words shared with a benchmark, such as a one-word answer, prove nothing
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -36,11 +38,29 @@ def numbered(docs: DataFrame) -> DataFrame:
         "row", (F.shiftleft("number", 40) + F.col("place.row_index")).alias("key"))
 
 
+def without(rows: DataFrame, dropped: Callable[[], DataFrame], name: str) -> DataFrame:
+    """The documents of ``numbered`` rows whose keys aren't in the table that ``dropped`` builds.
+
+    Only the keys are written out before, so no other column passes through the search for them.
+    Texts reach the Python workers in small batches meanwhile, as several copies of a batch are
+    in memory at once.
+    """
+    spark = rows.sparkSession
+    usual = spark.conf.get(BATCH_BYTES)
+    spark.conf.set(BATCH_BYTES, "4m")
+    try:
+        keys = settle(spark, dropped, name)
+    finally:
+        spark.conf.set(BATCH_BYTES, usual)
+    return rows.join(keys, "key", "left_anti").select("row.*")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below the limit, learned from the ``labels`` table."""
     model = learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    return toxicity_scores(rows, model, id_col="row").where(F.col("score") < TOXIC).select("row.*")
+    rows = numbered(docs)
+    return without(rows, lambda: toxicity_scores(rows, model, id_col="key", text_col="row.text").where(
+        F.col("score") >= TOXIC).select("key"), "toxic")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,14 +76,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
             F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")).alias("first")).where("n > 1")
         return members.join(first, "component_id").where("key <> first.key").select("key")
 
-    return rows.join(settle(spark, copies, "copies"), "key", "left_anti").select("row.*")
+    return without(rows, copies, "copies")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the ``benchmark`` table."""
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return benchmark_hits(rows, items, id_col="row").where(F.size("words") < LEAKED_WORDS).select("row.*")
+    rows, items = numbered(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return without(rows, lambda: benchmark_hits(rows, items, id_col="key", text_col="row.text").where(
+        F.size("words") >= LEAKED_WORDS).select("key"), "contaminated")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -35,6 +35,17 @@ def test_short_benchmark_answers_alone_drop_no_document(spark):
     assert Counter(map(tuple, got)) == Counter([rows[1], rows[3]])
 
 
+def test_search_for_leaks_passes_on_keys_alone(spark):
+    folder = scratch_path(spark, "leaks_test")
+    spark.createDataFrame([("q", text("a"))], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+    rows = [(1, text("a"), "s"), (1, text("b"), "s"), (None, text("a"), "s"), (None, None, None), (None, None, None)]
+    usual = spark.conf.get(corpus_pipeline.BATCH_BYTES)
+    clean = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(rows, SCHEMA), folder)
+    assert "MapInArrow" not in clean._jdf.queryExecution().executedPlan().toString()
+    assert Counter(map(tuple, clean.collect())) == Counter([rows[1], rows[3], rows[4]])
+    assert spark.conf.get(corpus_pipeline.BATCH_BYTES) == usual
+
+
 def test_mixing_moves_no_texts(spark):
     folder = scratch_path(spark, "mixed_test")
     rows = [(i, text(f"w{i}_", 1 + i % 40), "abc"[i % 3]) for i in range(600)]
