@@ -14,11 +14,10 @@ from heliocast.llm.mixing import mix_sources
 from heliocast.llm.near_duplicates import near_duplicates
 from heliocast.llm.token_records import write_token_records
 from heliocast.llm.toxicity import learn_toxicity, toxicity_scores
-from heliocast.session import materialize, scratch_path, settle
+from heliocast.session import BATCH_BYTES, materialize, scratch_path, setting, settle
 
 TOXIC = 0.7  # documents with this score or more are rejected
 LEAKED_WORDS = 5  # fewer words shared with a benchmark, such as a one-word answer, prove nothing
-BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -46,12 +45,8 @@ def without(rows: DataFrame, dropped: Callable[[], DataFrame], name: str) -> Dat
     in memory at once.
     """
     spark = rows.sparkSession
-    usual = spark.conf.get(BATCH_BYTES)
-    spark.conf.set(BATCH_BYTES, "4m")
-    try:
+    with setting(spark, BATCH_BYTES, "4m"):
         keys = settle(spark, dropped, name)
-    finally:
-        spark.conf.set(BATCH_BYTES, usual)
     return rows.join(keys, "key", "left_anti").select("row.*")
 
 

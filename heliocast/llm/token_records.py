@@ -29,8 +29,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heliocast.llm.arrow_text import text_slices
-from heliocast.session import scratch_path
+from heliocast.session import BATCH_BYTES, scratch_path, setting
 
+PIECES = 100_000  # encoded pieces that a task process keeps, and as many older ones
 _HEAD = struct.Struct("<QI")
 _PAYLOAD = struct.Struct("<qB")
 _CHECK = struct.Struct("<I")
@@ -145,7 +146,7 @@ class _Encoder:
             found[i] = known[pieces[i]] = self.feed + ids if pieces[i][0] == "\n" else ids
         return found
 
-    def encode(self, texts: list[str], memory: int = 350_000) -> list[bytes]:
+    def encode(self, texts: list[str], memory: int = PIECES) -> list[bytes]:
         """Token ids of each text, equal to those of encoding it whole.
 
         Pieces are kept in two halves. When the newer one is full it becomes the older one, so
@@ -220,16 +221,17 @@ def write_token_records(docs: DataFrame, out_dir: str, tokenizer: str, end_id: i
     order = ["id", F.xxhash64("text")]
     longest = rows.agg(F.max(F.octet_length("text"))).first()[0] or 0
     docs_per_file = max(1, file_bytes // (4 * longest + 40))  # a token covers a byte at least
-    (rows.repartitionByRange(*order).sortWithinPartitions(*order)
-     .mapInArrow(_write(tokenizer, end_id), "record binary")
-     .select(F.col("record").cast("string"))
-     .write.option("lineSep", "\n").option("maxRecordsPerFile", docs_per_file)
-     .text(f"{out_dir}/records"))
-
-    found = spark.read.format("binaryFile").load(f"{out_dir}/records").select("path", "content")
-    (found.mapInArrow(_index, "file string, doc_id long, offset long, length long, "
-                              "start_in_file long, n_tokens long, ids_crc32 long")
-     .write.parquet(f"{out_dir}/index"))
+    with setting(spark, BATCH_BYTES, "4m"):  # several copies of a batch are in memory at once
+        (rows.repartitionByRange(*order).sortWithinPartitions(*order)
+         .mapInArrow(_write(tokenizer, end_id), "record binary")
+         .select(F.col("record").cast("string"))
+         .write.option("lineSep", "\n").option("maxRecordsPerFile", docs_per_file)
+         .text(f"{out_dir}/records"))
+
+        found = spark.read.format("binaryFile").load(f"{out_dir}/records").select("path", "content")
+        (found.mapInArrow(_index, "file string, doc_id long, offset long, length long, "
+                                  "start_in_file long, n_tokens long, ids_crc32 long")
+         .write.parquet(f"{out_dir}/index"))
     index = spark.read.parquet(f"{out_dir}/index")
 
     # Spark numbers part files in the order of their partitions, then within each.

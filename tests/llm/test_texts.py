@@ -269,6 +269,13 @@ def test_words_skip_the_search_for_units(monkeypatch):
     assert not any("wl" in text for text in searched)
 
 
+def test_encoded_pieces_are_forgotten_in_time():
+    encoder = _Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for k in range(6):
+        encoder.encode([" ".join(f"{k}x{i}" for i in range(60_000))])
+    assert len(encoder.pieces) + len(encoder.older) < 250_000
+
+
 def test_lines_before_an_added_token_are_encoded_whole():
     from tokenizers import Tokenizer
 
