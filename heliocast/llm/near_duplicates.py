@@ -161,7 +161,7 @@ class _Join:
             _estimate("a", "b") >= self.margin)
         return a.alias("a").join(b.alias("b"), on & apart & close & also).select(
             F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"),
-            F.col("a.label").alias("la"), F.col("b.label").alias("lb"),
+            F.least("a.label", "b.label").alias("la"), F.greatest("a.label", "b.label").alias("lb"),
             _estimate("a", "b").alias("estimate"))
 
     def may_link(self) -> Column:
@@ -186,9 +186,9 @@ class _Join:
     def confirm(self, pairs: DataFrame, likely: DataFrame | None = None) -> bool:
         """Check pairs on their full shingle sets, keep the links and merge components.
 
-        ``likely`` holds more pairs that may have to be checked later.
+        ``pairs`` (a, b) are distinct and written out. ``likely`` holds more pairs that may
+        have to be checked later.
         """
-        pairs = materialize(pairs.select("a", "b").distinct(), "pairs")
         if pairs.isEmpty():
             return False
         sets = self.read_sets(pairs if likely is None else likely)
@@ -289,6 +289,12 @@ def _branch(nodes: DataFrame, sketch: list[str]) -> DataFrame:
         F.xxhash64("node", "pick", F.get("low", F.col("pick"))).alias("node"), *sketch)
 
 
+def _best(pairs: DataFrame) -> DataFrame:
+    """The likeliest pair of any two components, written out, as equally likely ones may change places."""
+    return materialize(pairs.groupBy("la", "lb").agg(
+        F.max_by(F.struct("a", "b"), "estimate").alias("p")).select("p.*"), "best")
+
+
 def _meet_pivots(join: _Join, nodes: DataFrame, turn: str) -> bool:
     """Compare every document with one document of its node, the same for the whole node."""
     nodes = join.label(nodes)
@@ -298,8 +304,7 @@ def _meet_pivots(join: _Join, nodes: DataFrame, turn: str) -> bool:
         .alias("pivot")).select("node", "pivot.*")
     pairs = materialize(join.near(nodes, pivot, F.col("a.node") == F.col("b.node")), "near")
     # One partner is enough to tie two components together.
-    best = pairs.groupBy("la", "lb").agg(F.max_by(F.struct("a", "b"), "estimate").alias("p"))
-    return join.confirm(best.select("p.*"), pairs)
+    return join.confirm(_best(pairs), pairs)
 
 
 def _compare_all(join: _Join, nodes: DataFrame) -> None:
@@ -309,16 +314,17 @@ def _compare_all(join: _Join, nodes: DataFrame) -> None:
     nodes = nodes.join(join.sets.select("id", *[f"odd{i}" for i in range(PARITY)]), "id")
     on = (F.col("a.node") == F.col("b.node")) & (F.col("a.id") < F.col("b.id"))
     first = F.col("a.node") == F.array_min(F.array_intersect("a.nodes", "b.nodes"))
-    pairs = materialize(join.near(nodes, nodes, on, first & join.may_link()).distinct(), "near")
+    pairs = materialize(join.near(nodes, nodes, on, first & join.may_link()), "near")
     # First the likeliest pair of any two components; then all pairs that are still apart.
-    best = materialize(pairs.groupBy("la", "lb").agg(
-        F.max_by(F.struct("a", "b"), "estimate").alias("p")).select("p.*"), "best")
+    if pairs.isEmpty():
+        return
+    best = _best(pairs)
     join.confirm(best)
     rest = pairs.select("a", "b").distinct().join(best, ["a", "b"], "left_anti")
     for end in ("a", "b"):
         rest = join.label(rest.withColumnRenamed(end, "id")).withColumnsRenamed(
             {"id": end, "label": f"l{end}"})
-    join.confirm(rest.where("la <> lb"))
+    join.confirm(materialize(rest.where("la <> lb").select("a", "b"), "rest"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from heliocast.llm import components
 from heliocast.llm.components import connected_components
 from heliocast.llm.near_duplicates import near_duplicates, trees_for
 from heliocast.llm.repeated_passages import repeated_passages
@@ -94,6 +95,20 @@ def test_components_of_a_chain_and_a_star(spark):
         **{i: 10 for i in range(10, 61)}, **{i: 100 for i in range(100, 150)}}
 
 
+def test_few_links_take_no_passes_and_agree_with_many(spark, monkeypatch):
+    rng = random.Random(8)
+    links = [(rng.randrange(-150, 150), rng.randrange(-150, 150)) for _ in range(130)]
+    table = spark.createDataFrame([*links, (None, 3), (4, None), (999, 999)], "a long, b long")
+    written, write = [], components.materialize
+    monkeypatch.setattr(components, "materialize", lambda df, name: written.append(name) or write(df, name))
+    few = {tuple(r) for r in connected_components(table).collect()}
+    assert len(written) == 1
+    links = [(a, b) for a, b in links if a != b]
+    assert few == set(smallest_linked(links, {i for link in links for i in link}).items())
+    assert {tuple(r) for r in connected_components(table, few=0).collect()} == few
+    assert connected_components(table.limit(0)).count() == 0
+
+
 def kept_bytes(rows, length):
     texts = [(i, (t or "").encode()) for i, t in rows]
     seen = {}
